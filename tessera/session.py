@@ -3,6 +3,7 @@ size-checked broadcasts."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +42,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, sink outputs and stream checkpoints below it, so
-    that every executor sees them and a lost executor loses nothing. The setting is read,
-    never invented: a session without it is a configuration error.
+    that every executor sees them and a lost executor loses nothing. The setting is read
+    from the session. Only a single-machine (``local``) session without the setting gets a
+    fresh folder of its own, since there every task shares the one file system; on a
+    cluster a missing setting is a configuration error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
     return root.rstrip("/")
 
 
