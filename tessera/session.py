@@ -71,3 +71,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Used where a small derived table feeds several branches of a job: the expensive input
+    is scanned once, and the lineage is cut so a lost executor recomputes nothing.
+    """
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize the functions of ``module_name`` by value when Spark sends them to
+    Python workers, so that executors need only NumPy and pandas, not this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
