@@ -162,6 +162,11 @@ def fit_forecasters(pairs: DataFrame, by: str = "series", epochs: int = 100, bat
         })
 
     cols = pairs.select(F.col(by).alias("series"), "day", "x", "y", "lo", "hi")
+    # Pairs are tiny next to the training work, so AQE would pack every series into one
+    # task; an explicit range partitioning gives each series (about) a task of its own.
+    spread = cols.sparkSession.sparkContext.defaultParallelism * 4
+    n_series = cols.select("series").distinct().limit(spread).count()
+    cols = cols.repartitionByRange(max(n_series, 1), "series")
     return cols.groupBy("series").applyInPandas(train, MODEL_SCHEMA)
 
 
