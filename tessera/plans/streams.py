@@ -10,8 +10,8 @@ from tessera.plans.prices import stored_split, train_models
 from tessera.session import fresh_path, read_table
 from tessera.streaming.common import table_glob
 from tessera.streaming.jobs import (
-    conso_enrich_stream, daily_mean_stream, envelope_ingest_stream, forecast_serve_stream,
-    planet_append_stream,
+    conso_enrich_stream, consume_stream, daily_mean_stream, envelope_ingest_stream,
+    forecast_serve_stream, planet_append_stream, publish_stream,
 )
 
 
@@ -57,3 +57,29 @@ def planet_payload_stream_append(spark: SparkSession, data_dir: str) -> DataFram
                                 read_table(spark, data_dir, "planet_rows"), f"{base}/table",
                                 f"{base}/rejected", f"{base}/checkpoint",
                                 _schema(spark, data_dir, "planet_payloads"))
+
+
+def relay_consume_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving relay messages decoded once per message id and loaded as readings."""
+    base = fresh_path(spark, "relay_consume")
+    return consume_stream(spark, table_glob(data_dir, "relay_messages"), f"{base}/readings",
+                          f"{base}/quarantine", f"{base}/checkpoint",
+                          _schema(spark, data_dir, "relay_messages"), keep=["message_id"])
+
+
+def relay_publish_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving relay files published as one message each to a topic folder."""
+    base = fresh_path(spark, "relay_publish")
+    return publish_stream(spark, table_glob(data_dir, "relay_files"), f"{base}/topic",
+                          f"{base}/checkpoint", _schema(spark, data_dir, "relay_files"))
+
+
+def relay_files_to_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end relay: a publishing stream writes messages to a topic folder, a
+    consuming stream (its own checkpoint) loads them; returns the readings table."""
+    base = fresh_path(spark, "relay_e2e")
+    topic = publish_stream(spark, table_glob(data_dir, "relay_files"), f"{base}/topic",
+                           f"{base}/publish_checkpoint", _schema(spark, data_dir, "relay_files"))
+    return consume_stream(spark, f"{base}/topic", f"{base}/readings", f"{base}/quarantine",
+                          f"{base}/consume_checkpoint", topic.schema,
+                          keep=["file_name", "arrived_at"], dedup_key=None)

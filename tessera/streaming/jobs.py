@@ -97,3 +97,42 @@ def planet_append_stream(spark: SparkSession, source: str, seed: DataFrame, targ
     run_available(stream.writeStream.foreachBatch(batch_writer(target, apply))
                   .option("checkpointLocation", checkpoint))
     return spark.read.parquet(target).select(*PLANET_COLUMNS)
+
+
+def publish_stream(spark: SparkSession, source: str, topic: str, checkpoint: str, schema) -> DataFrame:
+    """Each arriving file row becomes one message in the ``topic`` folder; the file sink
+    and its checkpoint publish every file exactly once."""
+    from tessera.operators.relay import publish
+
+    files = arriving(spark, source, schema)
+    run_available(publish(files).writeStream.format("parquet").option("path", topic)
+                  .option("checkpointLocation", checkpoint))
+    return spark.read.parquet(topic)
+
+
+def consume_stream(spark: SparkSession, source: str, table: str, quarantine: str,
+                   checkpoint: str, schema, keep: list[str], dedup_key: str | None = "message_id") -> DataFrame:
+    """Messages decoded as they arrive; readings appended to ``table``, rejected messages
+    and lines written to ``quarantine``. With ``dedup_key`` a redelivered message is
+    dropped against the ids kept in the checkpointed state, across restarts too."""
+    from tessera.operators.relay import (
+        checked, classify_lines, decoded_elements, readings, rejected_lines,
+    )
+
+    msgs = arriving(spark, source, schema)
+    if dedup_key:
+        msgs = msgs.dropDuplicates([dedup_key])
+
+    def load(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch = batch.persist()
+        if dedup_key:
+            checked(batch).filter(F.col("reason").isNotNull()).select(dedup_key, "reason") \
+                .write.mode("overwrite").parquet(f"{quarantine}/messages/batch={batch_id}")
+        lines = classify_lines(decoded_elements(batch, keep=keep))
+        rejected_lines(lines, [*keep, "pos"]).write.mode("overwrite") \
+            .parquet(f"{quarantine}/lines/batch={batch_id}")
+        return readings(lines, [*keep, "pos"])
+
+    run_available(msgs.writeStream.foreachBatch(batch_writer(table, load))
+                  .option("checkpointLocation", checkpoint))
+    return spark.read.parquet(table).drop("batch")

@@ -44,3 +44,31 @@ def test_planet_stream_restart(spark, tmp_path):
     batch = payload_rows(spark.createDataFrame(p1 + p2, schema)).select("name", "distance", "stellar_magnitude", "planet_type")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.union(seed).collect()))
     assert spark.read.parquet(str(tmp_path / "r")).select(F.col("request_id")).first()[0] == 2
+
+
+def test_relay_consume_restart_ignores_redelivery(spark, tmp_path):
+    import base64
+    import json
+
+    from tessera.streaming.jobs import consume_stream
+
+    def msg(mid, lines):
+        return (mid, base64.b64encode(json.dumps(lines).encode()).decode())
+
+    # Made-up relay messages for the test; m1 is redelivered after a restart.
+    one = ['{"operateur": "A", "annee": 2020, "code_naf": "x", "conso": 1.5, "pdl": 3}', "", "[1]"]
+    two = ['{"operateur": "B", "conso": "7", "pdl": 2.5}']
+    schema = "message_id string, data string"
+    src = tmp_path / "in"
+    spark.createDataFrame([msg("m1", one)], schema).write.parquet(str(src / "f1"))
+    args = (str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck"),
+            spark.createDataFrame([], schema).schema)
+    consume_stream(spark, f"{src}/*", *args, keep=["message_id"])
+    spark.createDataFrame([msg("m1", one), msg("m2", two), ("m3", "not base64!")], schema) \
+        .write.parquet(str(src / "f2"))
+    got = consume_stream(spark, f"{src}/*", *args, keep=["message_id"])
+    rows = sorted(tuple(r) for r in got.select("message_id", "pos", "operateur", "annee", "conso", "pdl").collect())
+    assert rows == [("m1", 0, "A", "2020", 1.5, 3), ("m2", 0, "B", None, None, None)]
+    quarantined = spark.read.parquet(str(tmp_path / "q" / "messages")).collect()
+    assert [(r.message_id, r.reason) for r in quarantined] == [("m3", "base64")]
+    assert spark.read.parquet(str(tmp_path / "q" / "lines")).count() == 1
