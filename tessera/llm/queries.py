@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import quality_classifier, quality_rules
+from tessera.llm import bpe, quality_classifier, quality_rules
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -24,3 +24,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.train_quality_model(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
     scored = quality_classifier.score_quality(docs, model, ["doc_id"])
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def token_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the decoded text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode_documents(bpe.encode_documents(docs).select("doc_id", "token_ids"))
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          bpe.ids_sha256("token_ids").alias("ids_sha256"),
+                          bpe.text_sha256(F.col("decoded")).alias("decoded_sha256"))
