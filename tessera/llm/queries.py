@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, quality_classifier, quality_rules
+from tessera.llm import bpe, mixing, quality_classifier, quality_rules
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -33,3 +33,10 @@ def token_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           bpe.ids_sha256("token_ids").alias("ids_sha256"),
                           bpe.text_sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mixture of half as many words again takes."""
+    docs = read_table(spark, data_dir, "documents")
+    taken, _ = mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, repeat=2)
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
