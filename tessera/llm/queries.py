@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, quality_classifier, quality_rules
+from tessera.llm import bpe, jaccard_join, mixing, quality_classifier, quality_rules
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -40,3 +40,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     taken, _ = mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, repeat=2)
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shingle count and the component of similar documents it belongs to."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.jaccard_components(docs, width=4, percent=85)
