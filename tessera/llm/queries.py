@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, jaccard_join, mixing, quality_classifier, quality_rules
+from tessera.llm import (bpe, jaccard_join, mixing, quality_classifier, quality_rules, topk, warc)
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -46,3 +46,16 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shingle count and the component of similar documents it belongs to."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard_join.jaccard_components(docs, width=4, percent=85)
+
+
+def web_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the web archives that it was written to."""
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), min_bytes=0)
+    return warc.read_records(index, payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-scoring other vectors of every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
