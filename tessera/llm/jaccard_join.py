@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.dealing import BUCKET_ENTRIES, PACKED, joined, pack, unpack
 from tessera.llm.hashing import mixed, shingles, word_hashes
 from tessera.session import materialize
 
 ORDERS = 3
-BUCKET_SHINGLES = 2_000_000
-LOW = np.uint64((1 << 40) - 1)
-HIGH = np.uint64(40)
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -58,29 +56,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def deal_shingles(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
-    """The shingles of all documents, packed by bucket: each row holds the shingles that some
-    documents have in one bucket, document after document."""
-
-    def pack(sets: list[np.ndarray], names: list[int]) -> Iterator[pa.RecordBatch]:
-        sizes = np.array([len(s) for s in sets])
-        tokens = np.concatenate(sets)
-        owner = np.repeat(np.arange(len(sets), dtype=np.int64), sizes)
-        bucket = ((tokens >> HIGH) % np.uint64(n_buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bucket, owner, low = bucket[order], owner[order], (tokens & LOW)[order]
-        heads = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(owner, prepend=-1))
-        runs = np.diff(np.append(heads, len(low))).astype("<u4")
-        owners = np.array(names, dtype="<i8")[owner[heads]]
-        first = np.flatnonzero(np.diff(bucket[heads], prepend=-1))
-        last = np.append(first[1:], len(heads))
-        cut = np.append(heads, len(low))
-        yield pa.RecordBatch.from_pydict({
-            "bucket": pa.array(bucket[heads[first]], pa.int32()),
-            "owners": pa.array([owners[a:b].tobytes() for a, b in zip(first, last)], pa.binary()),
-            "runs": pa.array([runs[a:b].tobytes() for a, b in zip(first, last)], pa.binary()),
-            "low": pa.array([low[cut[a]:cut[b]].astype("<u4").tobytes() for a, b in zip(first, last)], pa.binary()),
-            "high": pa.array([(low[cut[a]:cut[b]] >> np.uint64(32)).astype("u1").tobytes()
-                              for a, b in zip(first, last)], pa.binary())})
+    """The shingles of all documents, packed by bucket; equal sets of a task count once."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
@@ -90,18 +66,13 @@ def deal_shingles(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
                 if len(found) and name not in held:
                     held[name] = found
                     size += len(found)
-                if size >= BUCKET_SHINGLES:
-                    yield from pack(list(held.values()), list(held))
+                if size >= BUCKET_ENTRIES:
+                    yield pack(list(held), list(held.values()), n_buckets)
                     held, size = {}, 0
         if held:
-            yield from pack(list(held.values()), list(held))
+            yield pack(list(held), list(held.values()), n_buckets)
 
-    return docs.select("text").mapInArrow(
-        deal, "bucket int, owners binary, runs binary, low binary, high binary")
-
-
-def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+    return docs.select("text").mapInArrow(deal, PACKED)
 
 
 def count_owners(n_buckets: int):
@@ -112,17 +83,7 @@ def count_owners(n_buckets: int):
     """
 
     def count(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
-        runs = joined(table.column("runs"), "<u4")
-        owner = np.repeat(joined(table.column("owners"), "<i8"), runs)
-        token = joined(table.column("low"), "<u4").astype(np.int64)
-        token |= joined(table.column("high"), "u1").astype(np.int64) << 32
-        token |= bucket << 40
-        order = np.lexsort((owner, token))
-        owner, token = owner[order], token[order]
-        new = np.diff(token, prepend=-1) != 0
-        keep = new | (np.diff(owner, prepend=0) != 0)
-        owner, token = owner[keep], token[keep]
+        owner, token, _ = unpack(table)
         _, place, sizes = np.unique(token, return_inverse=True, return_counts=True)
         freq = sizes[place]
         group = (owner.view(np.uint64) % np.uint64(n_buckets)).astype(np.int64)
@@ -226,7 +187,7 @@ def jaccard_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     spark = docs.sparkSession
     sets = materialize(spark, describe_sets(docs, width), "jaccard-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_SHINGLES))
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_ENTRIES))
     counted = deal_shingles(docs, width, n_buckets).groupBy("bucket").applyInArrow(
         count_owners(n_buckets), "part int, names binary, alone binary, owners binary, tokens binary, freqs binary")
     prefixes = ", ".join(f"prefix{k} array<long>" for k in range(ORDERS))

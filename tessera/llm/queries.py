@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, jaccard_join, mixing, quality_classifier, quality_rules, topk, warc)
+from tessera.llm import (bpe, jaccard_join, lm_scoring, mixing, quality_classifier, quality_rules,
+                         topk, warc)
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -59,3 +60,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest-scoring other vectors of every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned without one fold of documents in seven."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = lm_scoring.score_documents(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
