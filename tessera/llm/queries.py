@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, jaccard_join, lm_scoring, mixing, quality_classifier, quality_rules,
-                         topk, warc)
+from tessera.llm import (bpe, jaccard_join, licenses, lm_scoring, mixing, quality_classifier,
+                         quality_rules, token_counts, topk, warc)
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -15,7 +15,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents")
     model = quality_rules.train_rules(docs, read_table(spark, data_dir, "labels"))
-    return quality_rules.apply_rules(docs, model, ["doc_id"])
+    judged = quality_rules.apply_rules(docs.select("doc_id", "text"), model)
+    return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels")
     model = quality_classifier.train_quality_model(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
-    scored = quality_classifier.score_quality(docs, model, ["doc_id"])
+    scored = quality_classifier.score_quality(docs.select("doc_id", "text"), model).select("row.doc_id", "score", "predicted")
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
 
 
@@ -69,3 +70,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = lm_scoring.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices that each document holds."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words and of tokens under a unigram vocabulary."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"))

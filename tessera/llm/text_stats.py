@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
@@ -68,23 +69,24 @@ def text_counts(text: str | None) -> tuple[int, ...]:
             float(np.log(chars / n)), float(np.log(n / len(lines))))
 
 
-def with_text_stats(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """``keep`` columns of ``docs`` with the counts and shapes of its ``text`` column.
+def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` as a struct column ``row``, with the counts and shapes of their text.
 
-    One pass over the documents without a shuffle. Only the kept columns and the text reach
-    the Python workers, so extra columns of any name and type are harmless.
+    One pass over the documents without a shuffle. As the row's own columns are inside the
+    struct, they may have any name and type. Select the columns needed before the call.
     """
-    schema = T.StructType([docs.schema[c] for c in keep]
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    schema = T.StructType([packed.schema["row"]]
                           + [T.StructField(c, T.LongType()) for c in COUNTS]
                           + [T.StructField(c, T.DoubleType()) for c in SHAPES])
     kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(SHAPES)
+    place = docs.columns.index(text)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_counts(t.as_py()) for t in batch.column(len(keep))]
+            rows = [text_counts(t.as_py()) for t in batch.column(0).field(place)]
             found = list(zip(*rows)) if rows else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in range(len(keep))]
-                + [pa.array(v, k) for v, k in zip(found, kinds)], names=schema.names)
+                [batch.column(0)] + [pa.array(v, k) for v, k in zip(found, kinds)], names=schema.names)
 
-    return docs.select(*[docs[c] for c in keep], docs[text].alias("_text")).mapInArrow(measure, schema)
+    return packed.mapInArrow(measure, schema)
