@@ -73,13 +73,17 @@ class ContextTree:
             if below is not None:
                 np.subtract.at(other, parent[d + 1], counts[d + 1])
                 np.add.at(total, parent[d + 1], below)
-            split, left = decisions(counts[d].astype(float)), decisions(other)
-            alone = code_length(*split)
-            longer = total + code_length(*left)
-            below = np.logaddexp(alone, longer) - np.log(2)
-            weight.insert(0, np.exp(alone - np.log(2) - below).astype(np.float32))
-            own.insert(0, next_one(*split).astype(np.float32))
-            rest.insert(0, next_one(*left).astype(np.float32))
+            for table in (weight, own, rest):
+                table.insert(0, np.empty(other.shape, dtype=np.float32))
+            below = total
+            # A few contexts at a time: the binary tables are large.
+            for at in range(0, len(other), 1024):
+                part = slice(at, at + 1024)
+                split, left = decisions(counts[d][part].astype(float)), decisions(other[part])
+                alone = code_length(*split) - np.log(2)
+                below[part] = np.logaddexp(alone, total[part] + code_length(*left) - np.log(2))
+                weight[0][part] = np.exp(alone - below[part])
+                own[0][part], rest[0][part] = next_one(*split), next_one(*left)
         rows = []
         for d in range(len(contexts)):
             one, at = rest[d], np.arange(len(contexts[d]))
