@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import Imputer, MinMaxScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_bucket
-from tessera.session import broadcast_if_small
+from tessera.session import materialize
 
 CATEGORICAL = ["DayofMonth", "DayOfWeek", "OriginAirportID", "DestAirportID"]
 MAX_CATEGORIES = 20
@@ -68,7 +68,7 @@ def feature_table(used: DataFrame) -> DataFrame:
     unclipped. Rows with a carrier or mapped value unseen in training are dropped.
     """
     train = used.filter(F.col("split") == "train")
-    carriers = broadcast_if_small(index_strings(train, "Carrier", "carrier_idx").drop("n"))
+    carriers = materialize(used.sparkSession, index_strings(train, "Carrier", "carrier_idx").drop("n"), "carriers")
     with_idx = used.join(carriers, "Carrier", "inner")
     idx_domain = small_domains(train.join(carriers, "Carrier", "inner"), ["carrier_idx"])
     domains = small_domains(train, CATEGORICAL)
@@ -92,14 +92,17 @@ def feature_table(used: DataFrame) -> DataFrame:
 
 
 def classifier_pipeline(reg_param: float = 0.3, max_iter: int = 10, threshold: float = 0.5) -> Pipeline:
-    """Seven MLlib stages: carrier indexing, assembly of the categorical slots, category
+    """MLlib stages: carrier indexing, assembly of the categorical slots, category
     indexing of slots with at most 20 values, assembly and min-max scaling of DepDelay,
-    final assembly and logistic regression."""
+    final assembly and logistic regression. Every row is scored: a missing number takes the
+    training median, a missing or unseen carrier or category an index of its own."""
+    filled = [f"{c}_filled" for c in CATEGORICAL]
     stages = [
-        StringIndexer(inputCol="Carrier", outputCol="carrier_idx", handleInvalid="skip"),
-        VectorAssembler(inputCols=["carrier_idx", *CATEGORICAL], outputCol="cat_raw"),
+        StringIndexer(inputCol="Carrier", outputCol="carrier_idx", handleInvalid="keep"),
+        Imputer(inputCols=CATEGORICAL, outputCols=filled, strategy="median"),
+        VectorAssembler(inputCols=["carrier_idx", *filled], outputCol="cat_raw"),
         VectorIndexer(inputCol="cat_raw", outputCol="cat", maxCategories=MAX_CATEGORIES,
-                      handleInvalid="skip"),
+                      handleInvalid="keep"),
         VectorAssembler(inputCols=["DepDelay"], outputCol="num_raw"),
         MinMaxScaler(inputCol="num_raw", outputCol="num"),
         VectorAssembler(inputCols=["cat", "num"], outputCol="features"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import count_quoted_fields, split_plain, strip_one_cr
-from tessera.session import broadcast_if_small
+from tessera.session import materialize
 
 # The fixed 15-column layout of the energy-consumption files, in file order.
 CONSO_COLUMNS = [
@@ -111,10 +111,10 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str] | None = None,
     given), NULL where a file's header lacks the name.
 
     Plan: the per-file headers are a small side (one row per file) joined to the records
-    on the file name. It is broadcast when its row count is proven small; otherwise the
-    join shuffles and AQE splits the partitions of oversized files.
+    on the file name. They are read once into a small table, so Spark knows its size and
+    broadcasts it, or else shuffles and splits the partitions of oversized files.
     """
-    headers = header_names(lines, file, pos, line, sep)
+    headers = materialize(lines.sparkSession, header_names(lines, file, pos, line, sep), "headers")
     if columns is None:
         columns = discover_header_columns(headers, standard)
     layouts = headers.select(F.size("_names").alias("w")).agg(F.max("w")).first()[0] or 0
@@ -123,7 +123,7 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str] | None = None,
     records = lines.filter(F.col(pos) > 1).select(
         F.col(file), F.col(pos), strip_one_cr(F.col(line)).alias("_line")
     ).filter(F.col("_line") != "")
-    parsed = records.join(broadcast_if_small(headers), file, "inner").select(
+    parsed = records.join(headers, file, "inner").select(
         file, pos, "_names",
         F.from_csv("_line", schema, {"sep": sep, "quote": quote, "escape": escape,
                                      "mode": "PERMISSIVE"}).alias("_v"),

@@ -4,14 +4,15 @@ records whose ``fields`` is not an object, discover keys and flatten to string c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.json_text import fields_map, parse_object_fields
 
-# A flattened table wider than this is refused rather than built.
-MAX_KEYS = 10_000
+# Column names that the flattened table uses for itself.
+RESERVED = {"file_name", "recordid", "batch"}
 
 
 def parsed(records: DataFrame, col: str = "fields") -> DataFrame:
@@ -43,31 +44,24 @@ def discover_keys(p: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def key_names(p: DataFrame) -> list[str]:
     """Sorted distinct keys; only the key vocabulary reaches the driver."""
-    keys = [r[0] for r in accepted(p).select(F.explode(F.map_keys("_map"))).distinct()
-            .limit(MAX_KEYS + 1).collect()]
-    if len(keys) > MAX_KEYS:
-        raise ValueError(f"more than {MAX_KEYS} distinct keys; refusing to build the wide table")
-    return sorted(keys)
-
-
-def column_names(keys: Sequence[str]) -> dict[str, str]:
-    """Column name per key. Keys that differ only by case would collide in a
-    case-insensitive catalog, so later ones get a numeric suffix."""
-    seen: dict[str, int] = {}
-    out = {}
-    for k in keys:
-        low = k.lower()
-        n = seen.get(low, 0)
-        seen[low] = n + 1
-        out[k] = k if n == 0 else f"{k}__{n}"
-    return out
+    return sorted(r[0] for r in accepted(p).select(F.explode(F.map_keys("_map"))).distinct().collect())
+
+
+def column_name(key: str) -> str:
+    """Column name of a key, from the key alone, so it is the same in every batch.
+
+    Catalogs ignore case, so a key that is not all lower case gets a suffix from its hash, as
+    does one that the table uses itself or that looks as if it had such a suffix.
+    """
+    if key and key == key.lower() and key not in RESERVED and "__" not in key:
+        return key
+    return f"{key}__{md5(key.encode()).hexdigest()[:8]}"
 
 
 def flatten(p: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One string column per key; an absent key is NULL."""
-    names = column_names(keys)
     m = F.col("_map")
-    return accepted(p).select(*keep, *[F.try_element_at(m, F.lit(k)).alias(names[k]) for k in keys])
+    return accepted(p).select(*keep, *[F.try_element_at(m, F.lit(k)).alias(column_name(k)) for k in keys])
 
 
 def file_summary(p: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.timeseries import inverse_scale, min_max_scale
-from tessera.session import broadcast_if_small, ship_by_value
+from tessera.session import ship_by_value
 
 ship_by_value(__name__)
 
@@ -190,7 +190,7 @@ def forecast(df: DataFrame, models: DataFrame, value: str, by: str = "series") -
     """Attach ``prediction``: the value scaled with its series' bounds, passed through the
     series' network and unscaled. Rows of series without a model are dropped; a NULL or
     NaN value gives a NULL prediction."""
-    m = broadcast_if_small(models.select(F.col("series").alias(by), "lo", "hi", "params"))
+    m = models.select(F.col("series").alias(by), "lo", "hi", "params")
     joined = df.join(m, by, "inner")
     v = F.col(value)
     lo, hi = F.col("lo"), F.col("hi")

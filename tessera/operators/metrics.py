@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 METRIC_NAMES = ["TP", "FP", "TN", "FN", "Precision", "Recall", "F1"]
 
 
@@ -57,6 +59,8 @@ def roc_auc(df: DataFrame, label: str, score: str, slices: int = 64) -> DataFram
         .repartitionByRange(slices, "s")
         .withColumn("slice", F.spark_partition_id())
     )
+    # Stored, so that both uses below see the same slices: boundaries come from a sample.
+    per_score = materialize(df.sparkSession, per_score, "roc-scores")
     totals = per_score.groupBy("slice").agg(F.sum("neg").alias("slice_neg"))
     prefix = totals.select(
         "slice",
@@ -75,7 +79,7 @@ def roc_auc(df: DataFrame, label: str, score: str, slices: int = 64) -> DataFram
     )
     return agg.select(
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+               F.col("wins") / F.col("n_pos").cast("double") / F.col("n_neg")).alias("auc"),
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
     )

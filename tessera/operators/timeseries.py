@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_to_date
-from tessera.session import broadcast_if_small
 
 
 def daily_mean(ticks: DataFrame, ts: str = "Timestamp", value: str = "Weighted_Price",
@@ -65,9 +64,8 @@ def inverse_scale(y: Column, lo: Column, hi: Column) -> Column:
 
 
 def with_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
-    """Attach each series' ``lo``/``hi``; the bounds table has one row per series and is
-    broadcast when its size is proven small."""
-    return df.join(broadcast_if_small(bounds.select(*by, "lo", "hi")), list(by), "inner")
+    """Attach each series' ``lo``/``hi``, one row per series."""
+    return df.join(bounds.select(*by, "lo", "hi"), list(by), "inner")
 
 
 def next_step_pairs(split: DataFrame, bounds: DataFrame, by: Sequence[str] = ("series",),

@@ -11,7 +11,7 @@ from tessera.operators.forecast import fit_forecasters, forecast, load_models, s
 from tessera.operators.timeseries import (
     daily_mean, holdout_tail, min_max_scale, next_step_pairs, scale_bounds, with_bounds,
 )
-from tessera.session import broadcast_if_small, fresh_path, materialize, read_table
+from tessera.session import fresh_path, materialize, read_table
 
 HOLDOUT_DAYS = 30
 
@@ -99,7 +99,7 @@ def requests_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve(spark: SparkSession, requests: DataFrame, models: DataFrame, rejected_path: str) -> DataFrame:
     """Answer requests with the stored models; requests of series without a model are
     written apart to ``rejected_path``."""
-    known = broadcast_if_small(models.select("series"))
+    known = models.select("series")
     requests.join(known, "series", "left_anti").select("request_id", "series").distinct() \
         .write.mode("overwrite").parquet(rejected_path)
     return forecast(requests, models, "instance").select(

@@ -1,5 +1,4 @@
-"""Session helpers shared by every job: table loading, shared work folders and
-size-checked broadcasts."""
+"""Session helpers shared by every job: table loading and shared work folders."""
 
 from __future__ import annotations
 
@@ -7,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup sides up to this many rows are shipped to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def builder(master: str = "local[*]", app: str = "tessera", shuffle_partitions: int = 8):
@@ -63,16 +58,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is large.
-    Above the bound the plan falls back to a shuffled join, where AQE splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 

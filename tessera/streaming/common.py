@@ -26,10 +26,15 @@ def table_glob(data_dir: str, name: str) -> str:
 def batch_writer(target: str, transform: Callable[[DataFrame, int], DataFrame]):
     """A foreachBatch function writing ``transform(batch)`` to ``target/batch=<id>``.
 
-    Overwriting the batch's own folder makes a replayed batch harmless.
+    Overwriting the batch's own folder makes a replayed batch harmless. The batch is kept
+    while it is processed, as a transform may read it more than once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch, batch_id).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch = batch.persist()
+        try:
+            transform(batch, batch_id).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -16,6 +16,7 @@ from tessera.operators.forecast import forecast
 from tessera.operators.timeseries import daily_mean
 from tessera.plans.consumption import flow_join
 from tessera.plans.planets import PLANET_COLUMNS, payload_rows, rejected_payloads
+from tessera.session import materialize
 from tessera.streaming.common import (
     arriving, batch_writer, latest_per_key, read_batches, run_available,
 )
@@ -24,17 +25,31 @@ FLOW_COLUMNS = [*CONSO_COLUMNS, "date_publication", "ligne", "code", "int_v2_40c
 
 
 def conso_enrich_stream(spark: SparkSession, source: str, naf: DataFrame, target: str,
-                        checkpoint: str, schema) -> DataFrame:
-    """Consumption files (whole ``source_file`` groups per arriving Parquet file) parsed by
-    header and joined to the static lookup in each micro-batch; appended to ``target``."""
-    def enrich(batch: DataFrame, _: int) -> DataFrame:
-        joined = flow_join(batch, naf)
+                        checkpoint: str, schema, max_files: int | None = None) -> DataFrame:
+    """Lines of consumption files parsed by their file's header and joined to the lookup.
+
+    A file's lines may arrive in several batches and before its header. Headers are kept
+    beside the target; lines without one wait there until it arrives, so the result is that
+    of the batch job however the lines are spread. ``max_files`` limits a micro-batch.
+    """
+    headers, waiting = f"{target}-headers", f"{target}-waiting"
+
+    def enrich(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.filter("line_no = 1").write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+        known = spark.read.schema(schema).parquet(*[f"{headers}/batch={i}" for i in range(batch_id + 1)])
+        lines = batch.filter("line_no > 1")
+        if batch_id:
+            lines = lines.unionByName(spark.read.schema(schema).parquet(f"{waiting}/batch={batch_id - 1}"))
+        files = known.select("source_file").distinct()
+        lines.join(files, "source_file", "left_anti").select(*schema.names) \
+            .write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+        joined = flow_join(known.unionByName(lines.join(files, "source_file", "left_semi")), naf)
         for c in FLOW_COLUMNS:
             if c not in joined.columns:
                 joined = joined.withColumn(c, F.lit(None).cast("string"))
         return joined.select(*FLOW_COLUMNS)
 
-    stream = arriving(spark, source, schema, max_files=1)
+    stream = arriving(spark, source, schema, max_files)
     run_available(stream.writeStream.foreachBatch(batch_writer(target, enrich))
                   .option("checkpointLocation", checkpoint))
     return read_batches(spark, target).select(*FLOW_COLUMNS)
@@ -45,9 +60,8 @@ def envelope_ingest_stream(spark: SparkSession, source: str, target: str, checkp
     """Each micro-batch of envelope records flattened to string columns for the keys it
     holds; the table's columns grow as new keys arrive (batches merge by name)."""
     def flat(batch: DataFrame, _: int) -> DataFrame:
-        p = parsed(batch).persist()
-        out = flatten(p, key_names(p), keep=["file_name", "recordid"])
-        return out
+        p = materialize(spark, parsed(batch), "envelopes")
+        return flatten(p, key_names(p), keep=["file_name", "recordid"])
 
     stream = arriving(spark, source, schema, max_files=1)
     run_available(stream.writeStream.foreachBatch(batch_writer(target, flat))
@@ -72,8 +86,9 @@ def daily_mean_stream(spark: SparkSession, source: str, target: str, checkpoint:
 def forecast_serve_stream(spark: SparkSession, source: str, models: DataFrame, target: str,
                           checkpoint: str, schema) -> DataFrame:
     """Requests answered as they arrive, joined to the static model table; the file sink
-    with its checkpoint answers each request exactly once."""
-    req = arriving(spark, source, schema).select(
+    with its checkpoint answers each request exactly once, and ids seen before are kept in
+    state, so a request delivered again is not answered again."""
+    req = arriving(spark, source, schema).dropDuplicates(["request_id"]).select(
         "request_id", "series", F.posexplode("instances").alias("pos", "instance"))
     answered = forecast(req.withColumn("pos", F.col("pos").cast("int")), models, "instance")
     run_available(answered.select("request_id", "series", "pos", "instance", "prediction")
@@ -86,14 +101,14 @@ def planet_append_stream(spark: SparkSession, source: str, seed: DataFrame, targ
                          rejects: str, checkpoint: str, schema) -> DataFrame:
     """Payloads validated as they arrive; valid rows appended to the planet table seeded
     with ``seed``, invalid payloads written apart. Each batch overwrites its own folder,
-    so a replay applies no payload twice."""
+    so a replay applies no payload twice, nor does a payload delivered again."""
     seed.select(*PLANET_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch=seed")
 
     def apply(batch: DataFrame, batch_id: int) -> DataFrame:
         rejected_payloads(batch).write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
         return payload_rows(batch).select(*PLANET_COLUMNS)
 
-    stream = arriving(spark, source, schema, max_files=1)
+    stream = arriving(spark, source, schema).dropDuplicates(["request_id"])
     run_available(stream.writeStream.foreachBatch(batch_writer(target, apply))
                   .option("checkpointLocation", checkpoint))
     return spark.read.parquet(target).select(*PLANET_COLUMNS)
@@ -124,7 +139,6 @@ def consume_stream(spark: SparkSession, source: str, table: str, quarantine: str
         msgs = msgs.dropDuplicates([dedup_key])
 
     def load(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = batch.persist()
         if dedup_key:
             checked(batch).filter(F.col("reason").isNotNull()).select(dedup_key, "reason") \
                 .write.mode("overwrite").parquet(f"{quarantine}/messages/batch={batch_id}")
