@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.envelopes import (
-    discover_keys, field_rows, file_summary, flatten, key_names, parsed, rejected,
+    accepted, discover_keys, field_rows, file_summary, flatten, key_names, parsed, rejected,
 )
 from tessera.session import fresh_path, materialize, read_table
 from tessera.sinks.tables import create_string_table, read_back
@@ -62,3 +62,15 @@ def envelope_flatten_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = fresh_path(spark, "envelope_table")
     create_string_table(flatten(p, key_names(p), keep=["file_name", "recordid"]), table)
     return read_back(spark, table)
+
+
+def envelope_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest usable delivery of each record.
+
+    Deliveries whose ``fields`` is not a JSON object are passed over. Of equally late ones the
+    greatest by file name and then by content counts, so the order of rows does not matter.
+    """
+    order = ["arrived_at", "file_name", "fields", "datasetid", "record_timestamp"]
+    usable = accepted(parsed(read_table(spark, data_dir, "open_records").select("recordid", *order)))
+    latest = usable.groupBy("recordid").agg(F.max(F.struct(*order)).alias("row"))
+    return latest.select("recordid", *[f"row.{c}" for c in ("datasetid", "record_timestamp", "fields", "file_name", "arrived_at")])

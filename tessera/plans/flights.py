@@ -17,7 +17,7 @@ from tessera.operators.classify import (
 from tessera.operators.metrics import (
     binned_roc_auc, classification_metrics, confusion_counts, roc_auc, with_rates,
 )
-from tessera.session import fresh_path, read_table
+from tessera.session import fresh_path, materialize, read_table
 
 FEATURE_INPUTS = ["flight_id", "DayofMonth", "DayOfWeek", "Carrier", "OriginAirportID",
                   "DestAirportID", "DepDelay"]
@@ -101,43 +101,62 @@ def flight_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(used_rows(_flights(spark, data_dir)))
 
 
-def _report(spark: SparkSession, scored: DataFrame, train: DataFrame, test: DataFrame,
-            model, out: str) -> None:
+def _report(spark: SparkSession, scored: DataFrame, used: DataFrame, model, out: str) -> None:
     """Write split counts, the metric table, the raw-score ROC area and the model."""
-    counts = train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(
-        test.agg(F.count(F.lit(1)).alias("n_test")))
-    counts.write.mode("overwrite").parquet(f"{out}/split_counts")
+    used.groupBy("split").count().write.mode("overwrite").parquet(f"{out}/split_counts")
     classification_metrics(scored, "label", "prediction").write.mode("overwrite").parquet(f"{out}/metrics")
     roc_auc(scored, "label", "raw_score").write.mode("overwrite").parquet(f"{out}/roc_auc")
     model.write().overwrite().save(f"{out}/model")
 
 
+def base_scores(spark: SparkSession, used: DataFrame) -> DataFrame:
+    """Used test flights scored by the plain model; its reports and the model are written."""
+    train, test = used.filter("split = 'train'"), used.filter("split = 'test'")
+    model = classifier_pipeline(reg_param=0.3, max_iter=10).fit(train)
+    scored = score(model, test).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    scored = materialize(spark, scored.select("flight_id", "label", "probability", "raw_score", "prediction"), "base_scores")
+    _report(spark, scored, used, model, fresh_path(spark, "flight_classifier"))
+    return scored
+
+
+def tuned_scores(spark: SparkSession, used: DataFrame) -> DataFrame:
+    """As :func:`base_scores` for the cross-validated model, with its chosen setting."""
+    train, test = used.filter("split = 'train'"), used.filter("split = 'test'")
+    cv_model, (reg, iters, thr) = tune(train)
+    scored = score(cv_model.bestModel, test).select(
+        "flight_id", "label", "probability", "raw_score", (F.col("probability") > F.lit(thr)).cast("int").alias("prediction"),
+        F.lit(float(reg)).alias("reg_param"), F.lit(int(iters)).alias("max_iter"), F.lit(float(thr)).alias("threshold"))
+    scored = materialize(spark, scored, "tuned_scores")
+    _report(spark, scored, used, cv_model.bestModel, fresh_path(spark, "flight_tuned_classifier"))
+    return scored
+
+
+def _stored_used(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(spark, used_rows(_flights(spark, data_dir)), "used_flights")
+
+
 def flight_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression (10 iterations, regularisation 0.3) trained on the training
     side; each used test flight with its probability and prediction."""
-    used = used_rows(_flights(spark, data_dir))
-    train = used.filter(F.col("split") == "train").persist()
-    test = used.filter(F.col("split") == "test")
-    model = classifier_pipeline(reg_param=0.3, max_iter=10).fit(train)
-    scored = score(model, test).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    _report(spark, scored, train, test, model, fresh_path(spark, "flight_classifier"))
-    train.unpersist()
-    return scored.select("flight_id", "label", "probability", "prediction")
+    return base_scores(spark, _stored_used(spark, data_dir)).drop("raw_score")
 
 
 def flight_delay_tuned_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validated grid search, best setting refitted; test flights scored."""
-    used = used_rows(_flights(spark, data_dir))
-    train = used.filter(F.col("split") == "train").persist()
-    test = used.filter(F.col("split") == "test")
-    cv_model, (reg, iters, thr) = tune(train)
-    model = cv_model.bestModel
-    scored = score(model, test).withColumn(
-        "prediction", (F.col("probability") > F.lit(thr)).cast("int"))
-    _report(spark, scored, train, test, model, fresh_path(spark, "flight_tuned_classifier"))
-    train.unpersist()
-    return scored.select(
-        "flight_id", "label", "probability", "prediction",
-        F.lit(float(reg)).alias("reg_param"), F.lit(int(iters)).alias("max_iter"),
-        F.lit(float(thr)).alias("threshold"),
-    )
+    return tuned_scores(spark, _stored_used(spark, data_dir)).drop("raw_score")
+
+
+def flight_delay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of the classifier on the test flights."""
+    return classification_metrics(flight_delay_classifier(spark, data_dir), "label", "prediction")
+
+
+def flight_delay_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and ROC area of the plain and the tuned classifier on the same test flights."""
+    used = _stored_used(spark, data_dir)
+    out = None
+    for name, scored in (("base", base_scores(spark, used)), ("tuned", tuned_scores(spark, used))):
+        area = roc_auc(scored, "label", "probability").select(F.lit("AUR").alias("metric"), F.col("auc").alias("value"))
+        rows = classification_metrics(scored, "label", "prediction").unionByName(area).select(F.lit(name).alias("model"), "metric", "value")
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -89,6 +89,22 @@ def price_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("prediction").alias("predicted"))
 
 
+def price_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series with a model: the forecast after its last observed day, and the mean
+    absolute errors on the held-out days of the model and of repeating each day's mean."""
+    split = stored_split(spark, data_dir)
+    models = train_models(spark, split, fresh_path(spark, "price_models"))
+    days = split.filter(F.col("mean_price").isNotNull())
+    last = days.groupBy("series").agg(F.max(F.struct("day", "mean_price")).alias("last")).select(
+        "series", "last.day", F.col("last.mean_price").alias("price"))
+    pairs = next_step_pairs(split, models.select("series", "lo", "hi"), part="test")
+    errors = forecast(pairs.select("series", "mean_price", "next_mean"), models, "mean_price").groupBy("series").agg(
+        F.avg(F.abs(F.col("prediction") - F.col("next_mean"))).alias("mae"),
+        F.avg(F.abs(F.col("mean_price") - F.col("next_mean"))).alias("naive_mae"))
+    return forecast(last, models, "price").join(errors, "series", "left").select(
+        "series", "day", "price", F.col("prediction").alias("forecast"), "mae", "naive_mae")
+
+
 def requests_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request and position of its instances (none for NULL or empty)."""
     req = read_table(spark, data_dir, "forecast_requests")
