@@ -28,8 +28,8 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 SPACE_RUN = re.compile(r" (?:\s|$)")
 NEVER = 1 << 60
 # Pieces of text and pairs of tokens that a worker remembers.
-MAX_PIECES = 400_000
-MAX_PAIRS = 2_000_000
+MAX_PIECES = 150_000
+MAX_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -228,7 +228,8 @@ def encoder(spark: SparkSession, codec: BytePairCodec):
         values = pa.array(np.frombuffer(b"".join(packed), dtype="<i4"))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    return encode
+    # Else the optimizer repeats the encoding for every later use of the ids.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, codec: BytePairCodec):

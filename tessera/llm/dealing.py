@@ -11,7 +11,7 @@ import pyarrow as pa
 
 PACKED = "bucket int, owners binary, runs binary, low binary, high binary, times binary"
 # Entries that a task packs at once, and that a bucket should hold.
-BUCKET_ENTRIES = 2_000_000
+BUCKET_ENTRIES = 1_000_000
 LOW = np.uint64((1 << 40) - 1)
 HIGH = np.uint64(40)
 

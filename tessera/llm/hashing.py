@@ -10,7 +10,7 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Texts are hashed in runs of about this many bytes, which bounds the size of the arrays.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

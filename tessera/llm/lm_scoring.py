@@ -21,7 +21,7 @@ from tessera.session import materialize
 CONTEXT_SHARE = 1 << 15
 # Words with a larger share than one in this many are sent to every task, so there are fewer.
 COMMON_SHARE = 1 << 14
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 
 
 def runs(texts: list[str | None]) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
