@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -43,19 +41,32 @@ def index_strings(df: DataFrame, col: str, name: str = "idx") -> DataFrame:
     The ranking window runs over one row per category, not over the data.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    return rank_by_count(counts, col, name)
+
+
+def rank_by_count(counts: DataFrame, col: str, name: str) -> DataFrame:
+    """Add ``name``, the rank from 0 of each value of ``col`` by falling ``n``, then by value."""
     w = Window.orderBy(F.col("n").desc(), F.col(col).asc())
     return counts.select(col, "n", (F.row_number().over(w) - 1).cast("int").alias(name))
 
 
-def small_domains(train: DataFrame, cols: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict:
-    """For each column with at most ``max_categories`` distinct training values, those
-    values in ascending order. At most ``max_categories + 1`` values per column reach the
-    driver."""
-    out = {}
-    for c in cols:
-        vals = [r[0] for r in train.select(c).distinct().limit(max_categories + 1).collect()]
-        if len(vals) <= max_categories:
-            out[c] = sorted(v for v in vals if v is not None)
+def category_counts(train: DataFrame) -> DataFrame:
+    """Per column (``slot`` 0 for Carrier, then ``CATEGORICAL``) and value, as text: its number
+    of rows ``n`` and their least and greatest DepDelay. One pass gathers all that the
+    features are fitted on."""
+    texts = F.array(*[F.col(c).cast("string") for c in ["Carrier", *CATEGORICAL]])
+    return (train.select("DepDelay", F.posexplode(texts).alias("slot", "value")).groupBy("slot", "value")
+            .agg(F.count("*").alias("n"), F.min("DepDelay").alias("lo"), F.max("DepDelay").alias("hi")))
+
+
+def small_domains(counts: DataFrame, max_categories: int = MAX_CATEGORIES) -> dict[str, list[int]]:
+    """For each of the ``CATEGORICAL`` columns with at most ``max_categories`` distinct training
+    values, those values in ascending order. Only these few values reach the driver."""
+    known = counts.filter("slot > 0 AND value IS NOT NULL")
+    small = known.groupBy("slot").count().filter(F.col("count") <= max_categories)
+    out: dict[str, list[int]] = {}
+    for slot, value in known.join(small, "slot").select("slot", F.col("value").cast("int")).sort("slot", "value").collect():
+        out.setdefault(CATEGORICAL[slot - 1], []).append(value)
     return out
 
 
@@ -68,15 +79,13 @@ def feature_table(used: DataFrame) -> DataFrame:
     unclipped. Rows with a carrier or mapped value unseen in training are dropped.
     """
     train = used.filter(F.col("split") == "train")
-    carriers = materialize(used.sparkSession, index_strings(train, "Carrier", "carrier_idx").drop("n"), "carriers")
-    with_idx = used.join(carriers, "Carrier", "inner")
-    idx_domain = small_domains(train.join(carriers, "Carrier", "inner"), ["carrier_idx"])
-    domains = small_domains(train, CATEGORICAL)
-    domains.update(idx_domain)
-    lo, hi = train.agg(F.min("DepDelay"), F.max("DepDelay")).first()
-    slots = []
-    keep = F.lit(True)
-    for c in ["carrier_idx", *CATEGORICAL]:
+    counts = materialize(used.sparkSession, category_counts(train), "category_counts")
+    lo, hi = counts.agg(F.min("lo"), F.max("hi")).first()
+    domains = small_domains(counts)
+    carriers = rank_by_count(counts.filter("slot = 0 AND value IS NOT NULL").withColumnRenamed("value", "Carrier"),
+                             "Carrier", "carrier_idx").drop("n")
+    slots, keep = [F.col("carrier_idx").cast("double")], F.lit(True)
+    for c in CATEGORICAL:
         if c in domains:
             pos = F.array_position(F.array(*[F.lit(v) for v in domains[c]]), F.col(c))
             keep = keep & (pos > 0)
@@ -86,18 +95,18 @@ def feature_table(used: DataFrame) -> DataFrame:
     span = (hi - lo) if hi is not None and hi != lo else None
     scaled = F.lit(0.5) if span is None else (F.col("DepDelay") - F.lit(lo)) / F.lit(float(span))
     slots.append(scaled.cast("double"))
-    return with_idx.filter(keep).select(
+    return used.join(carriers, "Carrier").filter(keep).select(
         "flight_id", "split", "label", F.array(*slots).alias("features")
     )
 
 
-def classifier_pipeline(reg_param: float = 0.3, max_iter: int = 10, threshold: float = 0.5) -> Pipeline:
+def feature_stages() -> list:
     """MLlib stages: carrier indexing, assembly of the categorical slots, category
-    indexing of slots with at most 20 values, assembly and min-max scaling of DepDelay,
-    final assembly and logistic regression. Every row is scored: a missing number takes the
-    training median, a missing or unseen carrier or category an index of its own."""
+    indexing of slots with at most 20 values, assembly and min-max scaling of DepDelay and
+    final assembly. Every row gets features: a missing number takes the training median, a
+    missing or unseen carrier or category an index of its own."""
     filled = [f"{c}_filled" for c in CATEGORICAL]
-    stages = [
+    return [
         StringIndexer(inputCol="Carrier", outputCol="carrier_idx", handleInvalid="keep"),
         Imputer(inputCols=CATEGORICAL, outputCols=filled, strategy="median"),
         VectorAssembler(inputCols=["carrier_idx", *filled], outputCol="cat_raw"),
@@ -106,10 +115,14 @@ def classifier_pipeline(reg_param: float = 0.3, max_iter: int = 10, threshold: f
         VectorAssembler(inputCols=["DepDelay"], outputCol="num_raw"),
         MinMaxScaler(inputCol="num_raw", outputCol="num"),
         VectorAssembler(inputCols=["cat", "num"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg_param, elasticNetParam=0.0, threshold=threshold),
     ]
-    return Pipeline(stages=stages)
+
+
+def classifier_pipeline(reg_param: float = 0.3, max_iter: int = 10, threshold: float = 0.5) -> Pipeline:
+    """The feature stages followed by logistic regression."""
+    return Pipeline(stages=[*feature_stages(), LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
+        elasticNetParam=0.0, threshold=threshold)])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -122,16 +135,21 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 def tune(train: DataFrame, reg_params=(0.3, 0.1), max_iters=(10, 5), thresholds=(0.4, 0.3),
          folds: int = 2, seed: int = 42, parallelism: int = 4):
     """Cross-validated grid search by ROC area of raw scores; the best setting (earliest on
-    ties) is refitted on all of ``train``. Returns the fitted CrossValidatorModel and the
-    chosen ``(reg_param, max_iter, threshold)``."""
-    pipe = classifier_pipeline()
-    lr = pipe.getStages()[-1]
+    ties) is refitted on all of ``train``. Returns the fitted PipelineModel and the chosen
+    ``(reg_param, max_iter, threshold)``.
+
+    Features are fitted once. A threshold cannot change the area, so settings that differ
+    only in it tie, and the first threshold is chosen without fitting the others.
+    """
+    features = Pipeline(stages=feature_stages()).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0,
+                            threshold=thresholds[0])
     grid = (ParamGridBuilder().addGrid(lr.regParam, list(reg_params))
-            .addGrid(lr.maxIter, list(max_iters)).addGrid(lr.threshold, list(thresholds)).build())
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+            .addGrid(lr.maxIter, list(max_iters)).build())
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
                         evaluator=BinaryClassificationEvaluator(labelCol="label"),
                         parallelism=parallelism)
-    model = cv.fit(train)
-    best = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
-    chosen = grid[best]
-    return model, (chosen[lr.regParam], chosen[lr.maxIter], chosen[lr.threshold])
+    found = cv.fit(features.transform(train).select("features", "label"))
+    chosen = grid[max(range(len(grid)), key=lambda i: (found.avgMetrics[i], -i))]
+    model = PipelineModel(stages=[*features.stages, found.bestModel])
+    return model, (chosen[lr.regParam], chosen[lr.maxIter], thresholds[0])

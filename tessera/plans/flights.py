@@ -18,10 +18,18 @@ from tessera.operators.metrics import (
     binned_roc_auc, classification_metrics, confusion_counts, roc_auc, with_rates,
 )
 from tessera.session import fresh_path, materialize, read_table
+from tessera.sources.files import read_typed_csv
 
 FEATURE_INPUTS = ["flight_id", "DayofMonth", "DayOfWeek", "Carrier", "OriginAirportID",
                   "DestAirportID", "DepDelay"]
 RULE_THRESHOLD = 15
+FLIGHT_SCHEMA = ("flight_id long, DayofMonth int, DayOfWeek int, Carrier string, OriginAirportID int, "
+                 "DestAirportID int, DepDelay int, ArrDelay int")
+
+
+def flights_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw flights from a folder of comma-separated files with headers."""
+    return read_typed_csv(spark, folder, FLIGHT_SCHEMA)
 
 
 def labelled(flights: DataFrame) -> DataFrame:
@@ -122,12 +130,12 @@ def base_scores(spark: SparkSession, used: DataFrame) -> DataFrame:
 def tuned_scores(spark: SparkSession, used: DataFrame) -> DataFrame:
     """As :func:`base_scores` for the cross-validated model, with its chosen setting."""
     train, test = used.filter("split = 'train'"), used.filter("split = 'test'")
-    cv_model, (reg, iters, thr) = tune(train)
-    scored = score(cv_model.bestModel, test).select(
+    model, (reg, iters, thr) = tune(train)
+    scored = score(model, test).select(
         "flight_id", "label", "probability", "raw_score", (F.col("probability") > F.lit(thr)).cast("int").alias("prediction"),
         F.lit(float(reg)).alias("reg_param"), F.lit(int(iters)).alias("max_iter"), F.lit(float(thr)).alias("threshold"))
     scored = materialize(spark, scored, "tuned_scores")
-    _report(spark, scored, used, cv_model.bestModel, fresh_path(spark, "flight_tuned_classifier"))
+    _report(spark, scored, used, model, fresh_path(spark, "flight_tuned_classifier"))
     return scored
 
 

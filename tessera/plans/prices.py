@@ -105,27 +105,24 @@ def price_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "series", "day", "price", F.col("prediction").alias("forecast"), "mae", "naive_mae")
 
 
-def requests_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per request and position of its instances (none for NULL or empty)."""
-    req = read_table(spark, data_dir, "forecast_requests")
-    return req.select("request_id", "series", F.posexplode("instances").alias("pos", "instance")) \
-              .withColumn("pos", F.col("pos").cast("int"))
+def serve(requests: DataFrame, models: DataFrame, rejected_path: str) -> DataFrame:
+    """Answer every element of every request with the stored models.
 
-
-def serve(spark: SparkSession, requests: DataFrame, models: DataFrame, rejected_path: str) -> DataFrame:
-    """Answer requests with the stored models; requests of series without a model are
-    written apart to ``rejected_path``."""
-    known = models.select("series")
-    requests.join(known, "series", "left_anti").select("request_id", "series").distinct() \
-        .write.mode("overwrite").parquet(rejected_path)
-    return forecast(requests, models, "instance").select(
-        "request_id", "series", "pos", "instance", "prediction")
+    Requests of series without a model are written apart to ``rejected_path``, also those
+    with NULL or empty instances, which have no rows in the result.
+    """
+    requests.join(models.select("series"), "series", "left_anti").select("request_id", "series") \
+        .write.parquet(rejected_path)
+    elements = requests.select("request_id", "series", F.posexplode("instances").alias("pos", "instance"))
+    return forecast(elements, models, "instance").select(
+        "request_id", "series", F.col("pos").cast("int").alias("pos"), "instance", "prediction")
 
 
 def price_forecast_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast requests answered element by element with each series' stored model."""
     models = train_models(spark, stored_split(spark, data_dir), fresh_path(spark, "price_models"))
-    return serve(spark, requests_long(spark, data_dir), models, fresh_path(spark, "requests_without_model"))
+    requests = read_table(spark, data_dir, "forecast_requests")
+    return serve(requests, models, fresh_path(spark, "requests_without_model"))
 
 
 __all__ = [

@@ -2,8 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import single_machine
+
+URL_SETTING = "spark.tessera.jdbc.url"
+
+
+def database_url(spark: SparkSession, url: str | None = None) -> str:
+    """``url``, or else the one that the session names in ``spark.tessera.jdbc.url``.
+
+    Without either, a single-machine session gets an in-process database of its own. On a
+    cluster every process would see a different one, so there a missing URL is an error.
+    """
+    found = url or spark.conf.get(URL_SETTING, None)
+    if found:
+        return found
+    if not single_machine(spark):
+        raise RuntimeError(f"no database is configured; pass a JDBC URL or set {URL_SETTING}")
+    return f"jdbc:derby:memory:tessera-{uuid.uuid4().hex};create=true"
+
+
+def new_table_name(prefix: str) -> str:
+    """A table name that no earlier run has used."""
+    return f"{prefix}_{uuid.uuid4().hex}".upper()
+
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower: int | None = None, upper: int | None = None, num_partitions: int = 8,

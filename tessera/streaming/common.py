@@ -54,5 +54,5 @@ def read_batches(spark: SparkSession, target: str, schema: StructType | None = N
 
 def latest_per_key(df: DataFrame, keys: list[str], version: str = "batch") -> DataFrame:
     """The row of each key from its most recent batch."""
-    last = df.groupBy(*keys).agg(F.max(version).alias("_last"))
-    return df.join(last, keys).filter(F.col(version) == F.col("_last")).drop("_last")
+    rest = F.struct(*[c for c in df.columns if c not in keys])
+    return df.groupBy(*keys).agg(F.max_by(rest, version).alias("last")).select(*keys, "last.*")
