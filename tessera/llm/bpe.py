@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from functools import cached_property
 from hashlib import sha256
 
@@ -43,6 +44,8 @@ def byte_letters() -> dict[str, int]:
 class BytePairCodec:
     """Encoder and decoder of one vocabulary; it travels to the workers as plain tables."""
 
+    n_pairs = 0
+
     def __init__(self, tokens: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[str, int]):
         self.tokens, self.special = tokens, special
         self.rank = {a + b: i for i, (a, b) in reversed(list(enumerate(merges)))}
@@ -84,12 +87,9 @@ class BytePairCodec:
         return {(self.tokens[a], self.tokens[b]): i for i, (a, b) in enumerate(self.merges)}
 
     @cached_property
-    def may_follow(self) -> dict[int, bool]:
-        return {}
-
-    @cached_property
-    def n_ids(self) -> int:
-        return 1 + max(self.tokens.values())
+    def may_follow(self) -> dict[int, dict[int, bool]]:
+        """Of a token, the tokens tested so far and whether they may follow it."""
+        return defaultdict(dict)
 
     @cached_property
     def encoded(self) -> dict[str, bytes]:
@@ -133,25 +133,28 @@ class BytePairCodec:
         whole = self.tokens.get(word)
         if whole is not None and (len(word) == 1 or whole in self.made):
             return [whole]
-        known, n_ids = self.may_follow, self.n_ids
-        if len(known) > MAX_PAIRS:
-            known.clear()
-        last, starts = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        if self.n_pairs > MAX_PAIRS:
+            self.may_follow.clear()
+            self.n_pairs = 0
+        # Of each prefix: its last token, where that starts, and what is known to follow it.
+        size = len(word) + 1
+        last, starts, follows = [-1] * size, [0] * size, [None] * size
         for end, (token, length) in self.automaton.iter(word.decode("latin-1")):
-            if last[end + 1] >= 0:
+            end += 1
+            if follows[end] is not None:
                 continue
-            start = end + 1 - length
+            start = end - length
             if start:
-                before = last[start]
-                if before < 0:
+                known = follows[start]
+                if known is None:
                     continue
-                pair = before * n_ids + token
-                fits = known.get(pair)
+                fits = known.get(token)
                 if fits is None:
-                    fits = known[pair] = self.compatible(before, token)
+                    fits = known[token] = self.compatible(last[start], token)
+                    self.n_pairs += 1
                 if not fits:
                     continue
-            last[end + 1], starts[end + 1] = token, start
+            last[end], starts[end], follows[end] = token, start, self.may_follow[token]
         ids, end = [], len(word)
         while end:
             ids.append(last[end])
@@ -160,7 +163,8 @@ class BytePairCodec:
         return ids
 
     def encode_piece(self, piece: str) -> bytes:
-        """Packed ids of a piece of text, kept for its next occurrence if it is short.
+        """Packed ids of a piece of text; those of a single short pre-token are kept for its next
+        occurrence.
 
         Two generations of pieces are kept: when the younger is full it replaces the older, so
         memory is bounded and frequent pieces stay.
@@ -168,6 +172,9 @@ class BytePairCodec:
         packed = self.older.get(piece)
         if packed is None:
             words = [piece] if piece[1:].isalpha() and piece[0] == " " else PRE_TOKEN.findall(piece)
+            if len(words) > 1:
+                known = self.encoded
+                return b"".join([known.get(w) or self.encode_piece(w) for w in words])
             packed = array("I", [i for w in words for i in self.encode_pre_token(w.encode())]).tobytes()
         if len(piece) <= 64:
             if len(self.encoded) >= MAX_PIECES:
@@ -193,14 +200,12 @@ class BytePairCodec:
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         parts = self.special_text.split(text) if self.special_text else [text]
-        done, encoded = [], self.encoded
+        done, known = [], self.encoded
         for k, part in enumerate(parts):
             if k % 2:
                 done.append(np.array([self.special[part]], dtype="<u4").tobytes())
             elif part:
-                for piece in self.pieces(part):
-                    packed = encoded.get(piece)
-                    done.append(self.encode_piece(piece) if packed is None else packed)
+                done += [known.get(p) or self.encode_piece(p) for p in self.pieces(part)]
         return b"".join(done)
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
