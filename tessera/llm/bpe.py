@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 from hashlib import sha256
 
@@ -31,6 +32,7 @@ NEVER = 1 << 60
 # Pieces of text and pairs of tokens that a worker remembers.
 MAX_PIECES = 150_000
 MAX_PAIRS = 500_000
+SLICE_ROWS = 500
 
 
 def byte_letters() -> dict[str, int]:
@@ -210,8 +212,19 @@ class BytePairCodec:
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """Text of ids, special tokens included; bytes that are not UTF-8 are replaced."""
-        found = ids.tolist() if isinstance(ids, np.ndarray) else ids
-        return b"".join(map(self.spelled.__getitem__, found)).decode("utf-8", "replace")
+        return spell(self.spelled, ids)
+
+
+def spell(spelled: dict[int, bytes], ids: list[int] | np.ndarray) -> str:
+    """Text of ids whose bytes are given."""
+    found = ids.tolist() if isinstance(ids, np.ndarray) else ids
+    return b"".join(map(spelled.__getitem__, found)).decode("utf-8", "replace")
+
+
+def in_slices(run: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
+    """``run`` over a column, with only a few rows held as Python objects at a time."""
+    starts = range(0, max(len(column), 1), SLICE_ROWS)
+    return pa.concat_arrays([run(column.slice(i, SLICE_ROWS)) for i in starts])
 
 
 def id_lists(ids: pa.Array) -> list[np.ndarray]:
@@ -225,26 +238,31 @@ def encoder(spark: SparkSession, codec: BytePairCodec):
     """Column function from text to its array of ids; null and empty texts have none."""
     shared = spark.sparkContext.broadcast(codec)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode_rows(texts: pa.Array) -> pa.Array:
         run = shared.value.encode
         packed = [run(t) if t else b"" for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, packed)]) // 4
         values = pa.array(np.frombuffer(b"".join(packed), dtype="<i4"))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return in_slices(encode_rows, texts)
+
     # Else the optimizer repeats the encoding for every later use of the ids.
     return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, codec: BytePairCodec):
     """Column function from an array of ids to its text."""
-    shared = spark.sparkContext.broadcast(codec)
+    shared = spark.sparkContext.broadcast(codec.spelled)
+
+    def decode_rows(ids: pa.Array) -> pa.Array:
+        return pa.array([spell(shared.value, x) for x in id_lists(ids)], pa.string())
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        run = shared.value.decode
-        return pa.array([run(x) for x in id_lists(ids)], pa.string())
+        return in_slices(decode_rows, ids)
 
     return decode
 
