@@ -151,11 +151,11 @@ def similar_sets(candidates: DataFrame, percent: int) -> DataFrame:
     members = posts.join(pivots, "token").select("pivot", "set_id").distinct()
 
     centre = candidates.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"),
-                               F.col("tokens").alias("pivot_tokens"))
+                               F.col("alone").alias("pivot_alone"), F.col("tokens").alias("pivot_tokens"))
     shared = F.size(F.array_intersect("tokens", "pivot_tokens"))
     compared = (members.join(candidates, "set_id").join(centre, "pivot")
                 .withColumn("shared", shared)
-                .select("pivot", "set_id", "n", *[f"prefix{k}" for k in range(1, ORDERS)],
+                .select("pivot", "pivot_alone", "set_id", "n", *[f"prefix{k}" for k in range(1, ORDERS)],
                         (F.col("n") + F.col("pivot_n") - 2 * F.col("shared")).alias("apart"),
                         (needed * F.col("shared") >= percent * (F.col("n") + F.col("pivot_n"))).alias("similar"),
                         F.concat(F.array_except("tokens", "pivot_tokens"),
@@ -165,7 +165,8 @@ def similar_sets(candidates: DataFrame, percent: int) -> DataFrame:
     x, y = compared.where("not similar").alias("x"), compared.alias("y")
     sizes = (100 - percent) * (F.col("x.n") + F.col("y.n"))
     apart = F.col("x.apart") + F.col("y.apart")
-    common = lambda n: sizes >= needed * (apart - 2 * n)
+    # Both lack the shingles that only the pivot has, which ``changes`` leaves out.
+    common = lambda n: sizes >= needed * (apart - 2 * (n + F.col("x.pivot_alone")))
     pairs = x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.set_id") != F.col("y.set_id"))
                    & (F.col("y.similar") | (F.col("x.set_id") < F.col("y.set_id")))
                    & common(F.least(F.size("x.changes"), F.size("y.changes")))
