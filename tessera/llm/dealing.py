@@ -47,15 +47,20 @@ def pack(names: list[int], tokens: list[np.ndarray], n_buckets: int,
         "times": pa.array(part(often, "<u4"), pa.binary())})
 
 
-def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owners, tokens and times of one bucket, by token and owner; equal pairs count once.
+def packed_tokens(table: pa.Table) -> np.ndarray:
+    """The token of every entry of one bucket, in the order of ``times``.
 
     Tokens are named by bucket and 40 more bits, so names of different buckets differ.
     """
-    owner = np.repeat(joined(table.column("owners"), "<i8"), joined(table.column("runs"), "<u4"))
     token = joined(table.column("low"), "<u4").astype(np.int64)
     token |= joined(table.column("high"), "u1").astype(np.int64) << 32
-    token |= table.column("bucket")[0].as_py() << 40
+    return token | table.column("bucket")[0].as_py() << 40
+
+
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owners, tokens and times of one bucket, by token and owner; equal pairs count once."""
+    owner = np.repeat(joined(table.column("owners"), "<i8"), joined(table.column("runs"), "<u4"))
+    token = packed_tokens(table)
     times = joined(table.column("times"), "<u4")
     order = np.lexsort((owner, token))
     owner, token = owner[order], token[order]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.llm.context_tree import DEPTH, ContextTree, byte_grams, prepared
-from tessera.llm.dealing import BUCKET_ENTRIES, PACKED, joined, pack, unpack
+from tessera.llm.dealing import BUCKET_ENTRIES, PACKED, joined, pack, packed_tokens, unpack
 from tessera.llm.hashing import LOWER, mixed, word_hashes
 from tessera.session import materialize
 
@@ -50,10 +50,10 @@ def count_corpus(docs: DataFrame, n_buckets: int) -> DataFrame:
     Rows with ``kind`` 0 hold words by hash, rows with ``kind`` 1 runs of bytes.
     """
 
-    def flush(keys: list, counts: list, task: int, kind: int) -> Iterator[pa.RecordBatch]:
+    def flush(keys: list, counts: list, kind: int) -> Iterator[pa.RecordBatch]:
         found, n = summed(np.concatenate(keys), np.concatenate(counts))
         if kind == 0:
-            rows = pack([task], [found], n_buckets, [n])
+            rows = pack([0], [found], n_buckets, [n])
             yield rows.append_column("kind", pa.array([0] * len(rows), pa.int32()))
             return
         bucket = (mixed(found) % np.uint64(n_buckets)).astype(np.int32)
@@ -67,26 +67,25 @@ def count_corpus(docs: DataFrame, n_buckets: int) -> DataFrame:
             names=["bucket", "owners", "runs", "low", "high", "times", "kind"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, task = {0: ([], []), 1: ([], [])}, {0: 0, 1: 0}, 0
+        held, size = {0: ([], []), 1: ([], [])}, {0: 0, 1: 0}
         for batch in batches:
             for coded, words in runs(batch.column(0).to_pylist()):
-                task = int.from_bytes(blake2b(b"".join(coded), digest_size=7).digest(), "little")
                 for kind, keys in ((0, np.concatenate(words)), (1, byte_grams(coded)[0])):
                     found, n = np.unique(keys, return_counts=True)
                     held[kind][0].append(found)
                     held[kind][1].append(n)
                     size[kind] += len(found)
                     if size[kind] >= 2 * BUCKET_ENTRIES:
-                        yield from flush(*held[kind], task, kind)
+                        yield from flush(*held[kind], kind)
                         held[kind], size[kind] = ([], []), 0
         for kind in (0, 1):
             if size[kind]:
-                yield from flush(*held[kind], task, kind)
+                yield from flush(*held[kind], kind)
 
     def merge(table: pa.Table) -> pa.Table:
         kind = table.column("kind")[0].as_py()
         if kind == 0:
-            _, keys, n = unpack(table)
+            keys, n = packed_tokens(table), joined(table.column("times"), "<u4")
         else:
             keys, n = joined(table.column("low"), "<i8"), joined(table.column("times"), "<i8")
         keys, n = summed(keys, n)
