@@ -3,17 +3,24 @@
 A byte is eight binary decisions, and each decision has a tree of contexts, the bytes before
 it, up to five. Every context estimates its decisions as Krichevsky and Trofimov do; a
 context's weight against its longer ones is how well it would have coded the counts alone.
+Every context that occurs is kept, however rare. Where no longer context has been met, the
+estimate of the longest one that has stands for them.
+
+Contexts that end in the same ``BRANCH`` bytes are a branch of the tree. Branches are fitted
+apart from each other; the few contexts above them are fitted on the branches' sums.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 import numpy as np
 
 DEPTH = 5
+BRANCH = 3
 END = b"\n"
+# Keys of decisions, zeros, ones, and the log probability that longer contexts give to them.
+Decisions = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# For a context length: its number of bytes, keys of decisions, weights and estimates of a one.
+Level = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -25,21 +32,6 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at each of the 255 binary decisions, from rows of 256 byte counts.
-
-    Decision ``j`` leads to ``2j`` and ``2j + 1``; column 0 is unused.
-    """
-    tree = np.concatenate([np.zeros_like(counts), counts], axis=1)
-    for level in range(7, -1, -1):
-        at = np.arange(1 << level, 2 << level)
-        tree[:, at] = tree[:, 2 * at] + tree[:, 2 * at + 1]
-    at = np.arange(1, 256)
-    zeros, ones = np.zeros_like(counts), np.zeros_like(counts)
-    zeros[:, at], ones[:, at] = tree[:, 2 * at], tree[:, 2 * at + 1]
-    return zeros, ones
-
-
 def code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the estimator gives to the counts, decision by decision."""
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
@@ -49,82 +41,63 @@ def next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (ones + 0.5) / (zeros + ones + 1)
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """``contexts[d]`` lists the known contexts of ``d`` bytes, the latest byte lowest;
-    ``log10`` has a row of 256 log probabilities for each, shorter contexts first."""
-
-    contexts: list[np.ndarray]
-    log10: np.ndarray
-
-    @staticmethod
-    def fit(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ContextTree:
-        """From the known contexts of each length, sorted, and the bytes counted after them.
-
-        The shorter form of each context must be known too. What follows a context after
-        unknown longer ones is one more branch below it.
-        """
-        parent = [np.zeros(0, int)] + [np.searchsorted(contexts[d - 1], contexts[d] & ((1 << 8 * (d - 1)) - 1))
-                                       for d in range(1, len(contexts))]
-        weight, own, rest = [], [], []
-        below = None
-        for d in range(len(contexts) - 1, -1, -1):
-            other, total = counts[d].astype(float), np.zeros(counts[d].shape)
-            if below is not None:
-                np.subtract.at(other, parent[d + 1], counts[d + 1])
-                np.add.at(total, parent[d + 1], below)
-            for table in (weight, own, rest):
-                table.insert(0, np.empty(other.shape, dtype=np.float32))
-            below = total
-            # A few contexts at a time: the binary tables are large.
-            for at in range(0, len(other), 1024):
-                part = slice(at, at + 1024)
-                split, left = decisions(counts[d][part].astype(float)), decisions(other[part])
-                alone = code_length(*split) - np.log(2)
-                below[part] = np.logaddexp(alone, total[part] + code_length(*left) - np.log(2))
-                weight[0][part] = np.exp(alone - below[part])
-                own[0][part], rest[0][part] = next_one(*split), next_one(*left)
-        rows = []
-        for d in range(len(contexts)):
-            one, at = rest[d], np.arange(len(contexts[d]))
-            for up in range(d, -1, -1):
-                one = weight[up][at] * own[up][at] + (1 - weight[up][at]) * one
-                at = parent[up][at] if up else at
-            chance = np.zeros((len(one), 512), dtype=np.float32)
-            for j in range(1, 256):
-                chance[:, 2 * j] = chance[:, j] + np.log10(1 - one[:, j])
-                chance[:, 2 * j + 1] = chance[:, j] + np.log10(one[:, j])
-            rows.append(chance[:, 256:])
-        return ContextTree(contexts, np.concatenate(rows))
-
-    @cached_property
-    def longer(self) -> np.ndarray:
-        """Row of the context that one more byte before a context makes, or 0 if not known."""
-        first = np.cumsum([0, *map(len, self.contexts)])
-        table = np.zeros((first[-1], 256), dtype=np.int32)
-        for d in range(1, len(self.contexts)):
-            shift = 8 * (d - 1)
-            parent = np.searchsorted(self.contexts[d - 1], self.contexts[d] & ((1 << shift) - 1))
-            table[first[d - 1] + parent, self.contexts[d] >> shift] = first[d] + np.arange(len(parent))
-        return table.reshape(-1)
-
-    def __getstate__(self) -> dict:
-        return {"contexts": self.contexts, "log10": self.log10}
-
-    def score(self, coded: list[bytes]) -> np.ndarray:
-        """Log10 probability of each prepared text (see ``prepared``)."""
-        grams, starts = byte_grams(coded)
-        row = np.zeros(len(grams), dtype=np.int64)
-        open_at, at = None, row
-        for d in range(1, len(self.contexts)):
-            known = grams if open_at is None else grams[open_at]
-            at = self.longer[at * 256 + ((known >> np.uint64(8 * d)) & np.uint64(255)).astype(np.int64)]
-            found = np.flatnonzero(at)
-            at = at[found].astype(np.int64)
-            open_at = found if open_at is None else open_at[found]
-            row[open_at] = at
-        latest = (grams & np.uint64(255)).astype(np.int64)
-        return np.add.reduceat(self.log10.reshape(-1)[row * 256 + latest], starts, dtype=float)
+def byte_decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and outcomes of the eight decisions of each byte run, decision by decision.
+
+    A key is the context, latest byte lowest, then the decision: ``j`` leads to ``2j`` and
+    ``2j + 1``.
+    """
+    grams = grams.astype(np.int64)
+    node, context = grams & 255 | 256, grams & ~255
+    return (np.concatenate([context | node >> k for k in range(1, 9)]),
+            np.concatenate([node >> k & 1 for k in range(8)]))
+
+
+def counted(grams: np.ndarray, counts: np.ndarray) -> Decisions:
+    """The decisions of byte runs with their counts, as ``fit_levels`` takes them."""
+    keys, bits = byte_decisions(grams)
+    times = np.tile(counts, 8)
+    return keys, times * (1 - bits), times * bits, np.zeros(len(keys))
+
+
+def shortened(keys: np.ndarray, length: int) -> np.ndarray:
+    """The same decisions after only the latest ``length`` bytes."""
+    return keys & ((1 << 8 * (length + 1)) - 1)
+
+
+def fit_levels(found: Decisions, longest: int, shortest: int) -> tuple[list[Level], Decisions]:
+    """Levels from the ``longest`` contexts to the ``shortest``, and the sums for those above."""
+    levels = []
+    for length in range(longest, shortest - 1, -1):
+        keys, place = np.unique(shortened(found[0], length), return_inverse=True)
+        zeros, ones, longer = (np.bincount(place, v, len(keys)).astype(float) for v in found[1:])
+        best = alone = code_length(zeros, ones)
+        weight = np.ones(len(keys))
+        if length < DEPTH:
+            best = np.logaddexp(alone, longer) - np.log(2)
+            weight = np.exp(alone - np.log(2) - best)
+        levels.append((length, keys, weight, next_one(zeros, ones)))
+        found = keys, zeros, ones, best
+    return levels, found
+
+
+def log10_chances(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each run, from ``levels`` with the longest first."""
+    keys, bits = byte_decisions(grams)
+    one = np.full(len(keys), np.nan)
+    for length, known, weight, own in levels:
+        if len(known):
+            wanted = shortened(keys, length)
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            mixture = np.where(np.isnan(one), own[at], weight[at] * own[at] + (1 - weight[at]) * one)
+            one = np.where(known[at] == wanted, mixture, one)
+    one = np.nan_to_num(one, nan=0.5)
+    return np.log10(np.where(bits == 1, one, 1 - one)).reshape(8, -1).sum(axis=0)
+
+
+def branch_of(grams: np.ndarray) -> np.ndarray:
+    """The latest ``BRANCH`` bytes before the last of each run."""
+    return grams.astype(np.uint64) >> np.uint64(8) & np.uint64((1 << 8 * BRANCH) - 1)
 
 
 def prepared(words: list[bytes]) -> bytes:

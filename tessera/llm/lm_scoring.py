@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tessera.llm.context_tree import DEPTH, ContextTree, byte_grams, prepared
+from tessera.llm.context_tree import (BRANCH, DEPTH, Level, branch_of, byte_grams, counted, fit_levels,
+                                      log10_chances, prepared, shortened)
 from tessera.llm.dealing import BUCKET_ENTRIES, PACKED, joined, pack, packed_tokens, unpack
 from tessera.llm.hashing import LOWER, mixed, word_hashes
 from tessera.session import materialize
 
-# A context is known if more than one in this many bytes follows it, so each length has fewer.
-CONTEXT_SHARE = 1 << 15
-# Words with a larger share than one in this many are sent to every task, so there are fewer.
+# Words, and runs of six bytes, with a larger share than one in this many are sent to every task,
+# so there are fewer. All others are looked up in buckets.
 COMMON_SHARE = 1 << 14
+COMMON_GRAMS = 1 << 22
 RUN_BYTES = 1 << 20
+RUN_TEXTS = 1 << 15
 
 
 def runs(texts: list[str | None]) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
@@ -32,7 +34,7 @@ def runs(texts: list[str | None]) -> Iterator[tuple[list[bytes], list[np.ndarray
         coded.append(prepared((text or "").encode("utf-8", "replace").translate(LOWER).split()))
         words.append(next(hashes))
         size += len(coded[-1])
-        if size >= RUN_BYTES:
+        if size >= RUN_BYTES or len(coded) == RUN_TEXTS:
             yield coded, words
             coded, words, size = [], [], 0
     if coded:
@@ -44,6 +46,15 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, np.bincount(place, counts, len(found)).astype(np.int64)
 
 
+def with_kind(rows: pa.RecordBatch, kind: int) -> pa.RecordBatch:
+    return rows.append_column("kind", pa.array([kind] * len(rows), pa.int32()))
+
+
+def gram_buckets(grams: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Buckets that hold whole branches of the context tree."""
+    return mixed(branch_of(grams)) % np.uint64(n_buckets)
+
+
 def count_corpus(docs: DataFrame, n_buckets: int) -> DataFrame:
     """Words and six-byte runs of all ``docs`` with their counts, packed by bucket.
 
@@ -53,10 +64,9 @@ def count_corpus(docs: DataFrame, n_buckets: int) -> DataFrame:
     def flush(keys: list, counts: list, kind: int) -> Iterator[pa.RecordBatch]:
         found, n = summed(np.concatenate(keys), np.concatenate(counts))
         if kind == 0:
-            rows = pack([0], [found], n_buckets, [n])
-            yield rows.append_column("kind", pa.array([0] * len(rows), pa.int32()))
+            yield with_kind(pack([0], [found], n_buckets, [n]), 0)
             return
-        bucket = (mixed(found) % np.uint64(n_buckets)).astype(np.int32)
+        bucket = gram_buckets(found, n_buckets).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         at, cut = np.unique(bucket[order], return_index=True)
         split = lambda x, form: [y.astype(form).tobytes() for y in np.split(x[order], cut[1:])]
@@ -111,29 +121,67 @@ def listed(packed: DataFrame, above: int = 0) -> DataFrame:
     return packed.select("keys", "counts").mapInArrow(unpacked, "key long, n long")
 
 
-def fit_context_tree(grams: DataFrame, total: int) -> ContextTree:
-    """Fit on the counts of six-byte runs (``key``, ``n``), ``total`` in all.
+def branch_levels(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
+    return fit_levels(counted(keys, counts), DEPTH, BRANCH)[0]
+
 
-    Shorter contexts are summed from the longer ones. Only what follows known contexts comes
-    to the driver; their number is bounded by ``CONTEXT_SHARE`` for each length.
+def fit_top(grams: DataFrame) -> list[Level]:
+    """The levels above the branches, from packed counts of six-byte runs.
+
+    There are at most 65,536 contexts of two bytes, so these levels fit in the driver.
     """
-    contexts, counts = [], []
-    level = grams.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(255).alias("byte"), "n")
-    for d in range(DEPTH, -1, -1):
-        if d < DEPTH:
-            level = level.withColumn("context", F.col("context").bitwiseAND((1 << 8 * d) - 1))
-            level = level.groupBy("context", "byte").agg(F.sum("n").alias("n"))
-        level = materialize(grams.sparkSession, level, "lm-contexts")
-        known = level.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") * CONTEXT_SHARE > total)
-        found = level.join(known.drop("all"), "context").toPandas()
-        names, place = np.unique(found["context"].to_numpy(np.int64), return_inverse=True)
-        table = np.zeros((len(names), 256))
-        table[place, found["byte"].to_numpy(np.int64)] = found["n"].to_numpy()
-        contexts.insert(0, names)
-        counts.insert(0, table)
-    if not total:
-        contexts[0], counts[0] = np.zeros(1, np.int64), np.zeros((1, 256))
-    return ContextTree.fit(contexts, counts)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                found = fit_levels(counted(np.frombuffer(keys, "<i8"), np.frombuffer(counts, "<i8")), DEPTH, BRANCH)[1]
+                keys, place = np.unique(shortened(found[0], BRANCH - 1), return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), *[pa.array(np.bincount(place, v, len(keys)).astype(float)) for v in found[1:]]],
+                    names=["key", "zeros", "ones", "longer"])
+
+    parts = grams.select("keys", "counts").mapInArrow(sums, "key long, zeros double, ones double, longer double")
+    found = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toPandas()
+    return fit_levels(tuple(found[c].to_numpy() for c in ("key", "zeros", "ones", "longer")), BRANCH - 1, 0)[0]
+
+
+def common_chances(grams: DataFrame, top: list[Level], above: int) -> tuple[np.ndarray, np.ndarray]:
+    """Six-byte runs counted more than ``above`` times, rarest first, and their log10 chances."""
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                keys, n = np.frombuffer(keys, "<i8"), np.frombuffer(counts, "<i8")
+                often = n > above
+                value = log10_chances(branch_levels(keys, n) + top, keys[often])
+                yield pa.RecordBatch.from_pydict({"key": keys[often], "n": n[often], "value": value})
+
+    found = grams.select("keys", "counts").mapInArrow(chances, "key long, n long, value double").toPandas()
+    found = found.sort_values(["n", "key"])
+    return found["key"].to_numpy(np.uint64), found["value"].to_numpy(float)
+
+
+class ChanceTable:
+    """Chances of common byte runs by hash; of runs with the same place the most common is held."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        bits = max(10, (2 * len(grams)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.grams = np.full(1 << bits, 2**64 - 1, dtype=np.uint64)
+        self.values = np.zeros(1 << bits)
+        place = mixed(grams) >> self.shift
+        self.grams[place], self.values[place] = grams, values
+
+    def score(self, coded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sum of the held chances of each text; then text, run and times of all other runs."""
+        grams, starts = byte_grams(coded)
+        place = mixed(grams) >> self.shift
+        held = self.grams[place] == grams
+        missed = np.flatnonzero(~held)
+        text = (np.searchsorted(starts, missed, side="right") - 1).astype(np.uint64)
+        found, times = np.unique(text << np.uint64(48) | grams[missed], return_counts=True)
+        return (np.add.reduceat(np.where(held, self.values[place], 0), starts),
+                (found >> np.uint64(48)).astype(np.int64), found & np.uint64((1 << 48) - 1), times)
 
 
 def named(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -150,9 +198,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ``score``: the log10 probabilities that the unigram and the context-tree model give to its
     words. A null or empty text is just the end. Repeated rows are counted and scored alike.
 
-    Counts cover all training texts. Common words, of which there can only be few, are looked
-    up where the text is; the others meet their counts in buckets, so no word gathers all
-    documents in one task.
+    Counts cover all training texts, and the tree has every context that occurs in them. Common
+    words and byte runs, of which there can only be few, are looked up where the text is; the
+    others meet their counts in buckets, so none gathers all documents in one task.
     """
     spark = docs.sparkSession
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -162,9 +210,12 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     n_words, n_distinct = (sums[0]["n"], sums[0]["v"]) if 0 in sums else (0, 0)
     n_texts = chosen.count()
     n_train = n_words + n_texts
-    tree = fit_context_tree(listed(corpus.where("kind = 1")), sums[1]["n"] if 1 in sums else 0)
+    grams = corpus.where("kind = 1")
+    top = fit_top(grams)
+    chances = common_chances(grams, top, sums[1]["n"] // COMMON_GRAMS if 1 in sums else 0)
     common = listed(corpus.where("kind = 0"), n_words // COMMON_SHARE).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((tree, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    top = spark.sparkContext.broadcast(top)
+    shared = spark.sparkContext.broadcast((chances, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     id_kind = to_arrow_type(docs.schema["doc_id"].dataType)
@@ -172,14 +223,17 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
              ("common_sum", pa.float64()), ("common_known", pa.int64())]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, counts = shared.value
+        chances, keys, counts = shared.value
+        table = ChanceTable(*chances)
         logs = np.append(np.log10(counts + 1.0), 0.0)
         names, rare, times, size = [], [], [], 0
+        owners, runs_left, often, n_left = [], [], [], 0
         for batch in batches:
             at = 0
             for coded, words in runs(batch.column(1).to_pylist()):
                 rows = []
-                for text, found, value in zip(coded, words, tree.score(coded)):
+                values, *left = table.score(coded)
+                for text, found, value in zip(coded, words, values):
                     key = int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True)
                     token, n = np.unique(found, return_counts=True)
                     name = named(token, n_buckets)
@@ -191,17 +245,32 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                         rare.append(token[~hit])
                         times.append(n[~hit])
                         size += len(rare[-1])
+                text_keys = np.array([r[0] for r in rows], dtype=np.int64)
+                for held, new in zip((owners, runs_left, often), (text_keys[left[0]], *left[1:])):
+                    held.append(new)
+                n_left += len(left[0])
+                if n_left >= BUCKET_ENTRIES:
+                    yield combined(None, None, packed_grams(owners, runs_left, often))
+                    owners, runs_left, often, n_left = [], [], [], 0
                 part = batch.column(0).slice(at, len(rows))
                 at += len(rows)
                 yield combined(part, rows, None)
                 if size >= BUCKET_ENTRIES:
-                    yield combined(None, None, pack(names, rare, n_buckets, times))
+                    yield combined(None, None, with_kind(pack(names, rare, n_buckets, times), 0))
                     names, rare, times, size = [], [], [], 0
         if size:
-            yield combined(None, None, pack(names, rare, n_buckets, times))
+            yield combined(None, None, with_kind(pack(names, rare, n_buckets, times), 0))
+        if n_left:
+            yield combined(None, None, packed_grams(owners, runs_left, often))
+
+    packed_names = ["bucket", "owners", "runs", "low", "high", "times", "kind"]
+    packed_kinds = [pa.int32()] + [pa.binary()] * 5 + [pa.int32()]
 
-    packed_names = ["bucket", "owners", "runs", "low", "high", "times"]
-    packed_kinds = [pa.int32()] + [pa.binary()] * 5
+    def packed_grams(owners: list, grams: list, times: list) -> pa.RecordBatch:
+        owner, gram = np.concatenate(owners), np.concatenate(grams)
+        cut = np.flatnonzero(owner[1:] != owner[:-1]) + 1
+        names = owner[np.append(0, cut)]
+        return with_kind(pack(names, np.split(gram, cut), n_buckets, times, gram_buckets(gram, n_buckets)), 1)
 
     def combined(ids: pa.Array | None, rows: list | None, packed: pa.RecordBatch | None) -> pa.RecordBatch:
         """A batch of documents, or of packed words; the columns of the other are null."""
@@ -212,35 +281,44 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         return pa.RecordBatch.from_arrays([*left, *right], names=["doc_id", *[f for f, _ in facts], *packed_names])
 
     both = materialize(spark, docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {id_type}, text_key long, n_tokens long, score double, common_sum double, common_known long, {PACKED}"), "lm-scored")
-
-    def meet(words: pa.Table, counts: pa.Table) -> pa.Table:
-        """Sums over the words of one bucket, packed by group of texts."""
-        out = {"part": [], "keys": [], "sums": [], "known": []}
-        if len(words) and len(counts):
-            owner, token, times = unpack(words)
+        score, f"doc_id {id_type}, text_key long, n_tokens long, score double, common_sum double, common_known long, {PACKED}, kind int"), "lm-scored")
+
+    def meet(entries: pa.Table, counts: pa.Table) -> pa.Table:
+        """Sums over the words or byte runs of one bucket, packed by group of texts."""
+        out = {"part": [], "keys": [], "sums": [], "known": [], "scores": []}
+        kind = entries.column("kind")[0].as_py() if len(entries) else None
+        if kind == 1 or len(entries) and len(counts):
+            owner, token, times = unpack(entries, whole=kind == 1)
             keys, n = (joined(counts.column(c), "<i8") for c in ("keys", "counts"))
-            place = np.minimum(np.searchsorted(keys, token), len(keys) - 1)
-            hit = keys[place] == token
-            names, at = np.unique(owner[hit], return_inverse=True)
-            total = np.bincount(at, np.log10(n[place[hit]] + 1.0) * times[hit], len(names))
-            known = np.bincount(at, times[hit], len(names)).astype(np.int64)
+            if kind == 1:
+                wanted, at = np.unique(token, return_inverse=True)
+                value, known = log10_chances(branch_levels(keys, n) + top.value, wanted)[at] * times, 0 * times
+            else:
+                place = np.minimum(np.searchsorted(keys, token), len(keys) - 1)
+                known = times * (keys[place] == token)
+                value = np.log10(n[place] + 1.0) * known
+            names, at = np.unique(owner, return_inverse=True)
+            total = np.bincount(at, value, len(names))
+            known = np.bincount(at, known, len(names)).astype(np.int64)
+            none = np.zeros(len(names))
+            sums, scores = (none, total) if kind == 1 else (total, none)
             part = names.view(np.uint64) % np.uint64(n_buckets)
             for p in np.unique(part):
                 mine = part == p
-                for column, value in zip(out, (int(p), names[mine].tobytes(), total[mine].tobytes(), known[mine].tobytes())):
+                for column, value in zip(out, (int(p), *[x[mine].tobytes() for x in (names, sums, known, scores)])):
                     out[column].append(value)
-        return pa.table(list(map(pa.array, out.values(), [pa.int32()] + [pa.binary()] * 3)), names=list(out))
+        return pa.table(list(map(pa.array, out.values(), [pa.int32()] + [pa.binary()] * 4)), names=list(out))
 
     def add_up(table: pa.Table) -> pa.Table:
         keys, place = np.unique(joined(table.column("keys"), "<i8"), return_inverse=True)
-        return pa.table({"text_key": keys, "rare_sum": np.bincount(place, joined(table.column("sums"), "<f8"), len(keys)),
-                         "rare_known": np.bincount(place, joined(table.column("known"), "<i8"), len(keys)).astype(np.int64)})
-
-    words = both.where("bucket is not null").select(*packed_names).groupBy("bucket")
-    counts = corpus.where("kind = 0").select("bucket", "keys", "counts").groupBy("bucket")
-    rare = (words.cogroup(counts).applyInArrow(meet, "part int, keys binary, sums binary, known binary")
-            .groupBy("part").applyInArrow(add_up, "text_key long, rare_sum double, rare_known long"))
+        total = lambda column, kind: np.bincount(place, joined(table.column(column), kind), len(keys))
+        return pa.table({"text_key": keys, "rare_sum": total("sums", "<f8"),
+                         "rare_known": total("known", "<i8").astype(np.int64), "rare_score": total("scores", "<f8")})
+
+    entries = both.where("bucket is not null").select(*packed_names).groupBy("kind", "bucket")
+    counts = corpus.select("kind", "bucket", "keys", "counts").groupBy("kind", "bucket")
+    rare = (entries.cogroup(counts).applyInArrow(meet, "part int, keys binary, sums binary, known binary, scores binary")
+            .groupBy("part").applyInArrow(add_up, "text_key long, rare_sum double, rare_known long, rare_score double"))
     rare = materialize(spark, rare, "lm-rare")
     zero = lambda c: F.coalesce(c, F.lit(0))
     space = float(np.log10(n_train + n_distinct + (n_texts > 0) + 1))
@@ -249,4 +327,4 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("common_known") + zero("rare_known") + int(n_texts > 0)).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("common_sum") + zero("rare_sum") + float(np.log10(n_texts + 1)) - F.col("n_tokens") * space).alias("base_score"),
-        "score")
+        (F.col("score") + zero("rare_score")).alias("score"))
