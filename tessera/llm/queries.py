@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, jaccard_join, licenses, lm_scoring, mixing, quality_classifier,
-                         quality_rules, token_counts, topk, warc)
+from tessera.llm import (alignment, bpe, jaccard_join, language_id, licenses, lm_scoring, manifest, mixing,
+                         quality_classifier, quality_rules, token_counts, topk, warc)
 from tessera.llm.labelled import fold
 from tessera.session import read_table
 
@@ -80,3 +82,40 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of words and of tokens under a unigram vocabulary."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a manifest with a tree for each language, and whether it holds.
+
+    A third of the texts are checked as a copy would have them that lost its capital letters.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda text: manifest.text_leaf(docs["doc_id"], docs["source"], docs["lang"], docs["n_chars"], text)
+    lowered = F.translate(docs["text"], ascii_uppercase, ascii_lowercase)
+    found = F.when(fold(docs["doc_id"], 3) == 0, leaf(lowered)).otherwise(leaf(docs["text"]))
+    sealed = manifest.build_manifest(docs.select("doc_id", "lang", leaf(docs["text"]).alias("leaf"), found.alias("found")))
+    shown = lambda digest: F.lower(F.hex(digest))
+    return manifest.fold_leaves(sealed, "found").select(
+        "row.doc_id", shown("row.leaf").alias("leaf"), shown("subroot").alias("subroot"),
+        shown(F.lit(sealed.root)).alias("root"), shown("proof").alias("proof_sha256"),
+        shown("folded").alias("folded_root"), "verified")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token groups under two vocabularies, and how usual their links are."""
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    groups = alignment.group_text("a_ids", "b_ids", "a_sizes", "b_sizes")
+    size = lambda ids: F.size(ids).cast("long")
+    counted = alignment.count_links(aligned.select(
+        "row.doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
+        groups.alias("groups"), "links").withColumn("groups", F.when(F.col("n_a") > 0, bpe.text_sha256(F.col("groups"))).otherwise("")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned without one fold of documents in four."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language_id.train_languages(docs.where(~held_out))
+    named = language_id.predict_languages(docs.select("doc_id", "text"), model)
+    return named.select("row.doc_id", (fold(F.col("row.doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
