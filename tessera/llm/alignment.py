@@ -8,12 +8,13 @@ is the usual one.
 
 from __future__ import annotations
 
-import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from itertools import count
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,51 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tessera.llm.bpe import BytePairCodec, id_lists
+from tessera.llm.bpe import BytePairCodec
 from tessera.session import materialize
 
 # How byte-level vocabularies cut a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The faster encoder cannot backtrack over white space as long as this.
 LONG_SPACE = re.compile(r"\s{5000}")
+# Neither tokenizer has a token that reaches from a word over the single space behind it.
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
+# Aligned words that a worker remembers, and how long they may be.
+MAX_WORDS, WORD_LENGTH = 100_000, 40
 SLICE_ROWS = 250
 # Links of the documents that are counted together before the counts are shuffled.
 CHUNK_LINKS = 1_000_000
-PARTS = {"a_ids": T.IntegerType(), "b_ids": T.IntegerType(), "a_sizes": T.IntegerType(), "b_sizes": T.IntegerType(),
-         "links": T.LongType()}
+
+
+class Alignment(NamedTuple):
+    """Both tokenizers' ids, how many of each the groups hold in order, and the links.
+
+    A link is a pair of ids as one number, that of the first tokenizer in the upper 32 bits.
+    Everything is empty if a tokenizer does not give back the text's bytes.
+    """
+
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    links: np.ndarray
+
+    def groups(self) -> str:
+        """The groups in order as text, such as ``5,17|9;3|4,8``."""
+        sides = (self.a_ids, self.a_sizes, "|"), (self.b_ids, self.b_sizes, ";")
+        marks, place = [], []
+        for side, (ids, sizes, mark) in enumerate(sides):
+            marks.append(np.full(len(ids), ","))
+            marks[side][np.cumsum(sizes) - 1] = mark
+            place.append(np.repeat(2 * np.arange(len(sizes)) + side, sizes))
+        order = np.argsort(np.concatenate(place), kind="stable")
+        ids, marks = np.concatenate([self.a_ids, self.b_ids])[order], np.concatenate(marks)[order]
+        return "".join(chain.from_iterable(zip(map(str, ids.tolist()), marks.tolist())))[:-1]
+
+
+ARRAYS = {name: "long" if name == "links" else "int" for name in Alignment._fields}
 
 
 class TokenAligner:
@@ -48,7 +79,7 @@ class TokenAligner:
         # Single bytes come first, then every merge; each has the id that the vocabulary gives it.
         spelled = [t for t in codec.tokens if len(t) == 1] + [a + b for a, b in codec.merges]
         self.ranks = {token: rank for rank, token in enumerate(spelled)}
-        self.ids = np.array([codec.tokens[token] for token in self.ranks], dtype=np.int32)
+        self.ids = [codec.tokens[token] for token in self.ranks]
 
     def __getstate__(self) -> dict:
         return {k: self.__dict__[k] for k in ("files", "ranks", "ids")}
@@ -63,148 +94,166 @@ class TokenAligner:
         known.encode_special_tokens = True
         return known
 
+    @cached_property
+    def a_lengths(self) -> np.ndarray:
+        lengths = np.zeros(max(self.ids) + 1, dtype=np.int64)
+        lengths[self.ids] = list(map(len, self.ranks))
+        return lengths
+
     @cached_property
     def pieces(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.files[1])
 
     @cached_property
-    def a_spelling(self) -> Spelling:
-        return Spelling(dict(zip(self.ids.tolist(), self.ranks)))
+    def b_bytes(self) -> list[bytes]:
+        model = self.pieces
+        return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
 
     @cached_property
-    def b_spelling(self) -> Spelling:
-        model = self.pieces
-        return Spelling({i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-                         else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))})
+    def b_lengths(self) -> np.ndarray:
+        return np.array(list(map(len, self.b_bytes)))
+
+    @cached_property
+    def word_by_word(self) -> bool:
+        """Whether spaces stand only at the start of pieces, so that words are encoded apart."""
+        return all("▁" not in self.pieces.id_to_piece(i).lstrip("▁") for i in range(len(self.pieces)))
 
-    def byte_level_ids(self, text: str) -> np.ndarray:
+    @cached_property
+    def known(self) -> dict[str, tuple[bytes, bytes] | None]:
+        return {}
+
+    def byte_level_ids(self, text: str) -> list[int]:
         if LONG_SPACE.search(text):
-            return np.array(self.patient.encode(text, add_special_tokens=False).ids, dtype=np.int32)
-        return self.ids[self.fast.encode_to_numpy(text, disallowed_special=())]
+            return self.patient.encode(text, add_special_tokens=False).ids
+        ids = self.ids
+        return [ids[rank] for rank in self.fast.encode_ordinary(text)]
 
-    def align(self, text: str | None) -> tuple[np.ndarray, ...]:
-        """Both id arrays, the number of each one's ids in every group, and the links.
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Packed ids of whole texts under both tokenizers, nothing where bytes would be lost.
 
-        A link is a pair of ids as one number, that of the first tokenizer in the upper 32 bits.
-        Everything is empty where one of the tokenizers does not give back the text's bytes.
+        Words that were met before are not encoded again.
         """
-        if not text:
-            return NOTHING
-        a = self.byte_level_ids(" " + text)
-        b = np.array(self.pieces.encode(text), dtype=np.int32)
-        a_ends, b_ends = self.a_spelling.ends(a), self.b_spelling.ends(b)
-        # The byte-level tokenizer leaves every byte as it is, so only the other can differ.
-        if a_ends[-1] != b_ends[-1] or self.b_spelling.text(b) != (" " + text).encode():
-            return NOTHING
+        split = WORD_START.split if self.word_by_word else lambda text: [text]
+        parts = [split(" " + t) if t else [] for t in texts]
+        known, packed = self.known, lambda ids: array("i", ids).tobytes()
+        fresh = list({p for one in parts for p in one if p not in known})
+        # The second tokenizer adds the first space itself.
+        for part, b in zip(fresh, self.pieces.encode([p[1:] for p in fresh], num_threads=1)):
+            # The first leaves every byte as it is, so only the second can differ.
+            same = b"".join(map(self.b_bytes.__getitem__, b)) == part.encode()
+            known[part] = (packed(self.byte_level_ids(part)), packed(b)) if same else None
+        found = [[known[p] for p in one] for one in parts]
+        if len(known) > MAX_WORDS:
+            self.known = {p: known[p] for one in parts for p in one if len(p) <= WORD_LENGTH}
+        return [(b"".join([a for a, _ in one]), b"".join([b for _, b in one])) if None not in one else (b"", b"") for one in found]
+
+    def align(self, texts: list[str | None]) -> list[Alignment]:
+        """Align whole texts, all in one go: both tokenizers have an end wherever a text ends."""
+        encoded = self.encode(texts)
+        a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*encoded))
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         a_index, b_index = dict(zip(a_ends.tolist(), count(1))), dict(zip(b_ends.tolist(), count(1)))
         cuts = sorted(a_index.keys() & b_index.keys())
-        a_sizes = np.diff(list(map(a_index.__getitem__, cuts)), prepend=0)
-        b_sizes = np.diff(list(map(b_index.__getitem__, cuts)), prepend=0)
-        # In a group each stretch up to the next end of either tokenizer is one overlap of two ids.
+        a_cuts, b_cuts = (np.array([0, *map(index.__getitem__, cuts)]) for index in (a_index, b_index))
+        # In a group, every stretch up to the next end of either tokenizer is the overlap of two tokens.
         ends = np.sort(np.concatenate([a_ends, b_ends]))
-        ends = ends[np.append(ends[1:] != ends[:-1], True)]
+        ends = ends[np.diff(ends, prepend=0) > 0]
         links = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
-        return a, b, a_sizes, b_sizes, links
-
-
-NOTHING = (np.zeros(0, np.int64),) * 5
+        # Where each text ends: in both id arrays, in the groups and in the links.
+        a_stops, b_stops = (np.cumsum([0, *[len(one[side]) // 4 for one in encoded]]) for side in (0, 1))
+        groups, last = np.searchsorted(a_cuts, a_stops), np.searchsorted(ends, np.append(0, a_ends)[a_stops], side="right")
+        columns = (a, a_stops), (b, b_stops), (np.diff(a_cuts), groups), (np.diff(b_cuts), groups), (links, last)
+        return [Alignment(*[values[stops[i]:stops[i + 1]] for values, stops in columns]) for i in range(len(texts))]
 
 
-class Spelling:
-    """The bytes of every id of a vocabulary."""
+def load_aligner(byte_level: str | None, pieces: str | None) -> TokenAligner:
+    """Paths default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
+    return TokenAligner(byte_level or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                        pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
-    def __init__(self, tokens: dict[int, bytes]):
-        self.tokens = tokens
-        self.lengths = np.zeros(max(tokens) + 1, dtype=np.int64)
-        self.lengths[list(tokens)] = list(map(len, tokens.values()))
 
-    def text(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+def rows_and_texts(docs: DataFrame, text: str) -> DataFrame:
+    return docs.select(F.struct(*[docs[c] for c in docs.columns if c != text] or [F.lit(None).alias("_")]).alias("row"), docs[text].alias("text"))
 
-    def ends(self, ids: np.ndarray) -> np.ndarray:
-        return np.cumsum(self.lengths[ids])
 
-
-def list_column(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays), kind))
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, len(batch), SLICE_ROWS))
 
 
 def align_documents(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None,
                     text: str = "text") -> DataFrame:
-    """Align the tokens of both vocabularies in every text of ``docs``.
+    """Align the tokens of two vocabularies in every text of ``docs``.
 
-    Gives each row as the struct ``row`` with ``a_ids`` and ``b_ids``,
-    ``a_sizes`` and ``b_sizes`` (how many ids of each the groups hold, in order) and ``links``.
-    The first vocabulary reads a space and the text, as the second adds that space itself. Null
-    and empty texts, and those that a vocabulary cannot give back, have empty arrays. The paths
-    default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
+    Gives each row's other columns as the struct ``row`` with the arrays of ``Alignment``. The
+    first vocabulary reads a space and the text, as the second adds that space itself. Null and
+    empty texts, and those that a vocabulary cannot give back, have empty arrays.
     """
-    folder = os.environ.get("TOKENIZER_DIR", "")
-    aligner = TokenAligner(byte_level or os.path.join(folder, "byte_bpe_50k.json"),
-                           pieces or os.path.join(folder, "piece_bpe_32k.model"))
-    shared = docs.sparkSession.sparkContext.broadcast(aligner)
-    given = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"))
-    schema = given.select("row").schema
-    for name, kind in PARTS.items():
-        schema = schema.add(name, T.ArrayType(kind))
-    kinds = [pa.int64() if name == "links" else pa.int32() for name in PARTS]
+    shared = docs.sparkSession.sparkContext.broadcast(load_aligner(byte_level, pieces))
+    given = rows_and_texts(docs, text)
+    kinds = ", ".join(f"{name} array<{kind}>" for name, kind in ARRAYS.items())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                found = zip(*map(shared.value.align, part.column(1).to_pylist()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *[list_column(x, kind) for x, kind in zip(found, kinds)]], names=schema.names)
+        for part in slices(batches):
+            found = zip(*shared.value.align(part.column(1).to_pylist()))
+            columns = [list_column(x, kind) for x, kind in zip(found, ARRAYS.values())]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["row", *ARRAYS])
+
+    return given.mapInArrow(align, f"row {given.schema['row'].dataType.simpleString()}, {kinds}")
+
 
-    return given.mapInArrow(align, schema)
+def list_column(arrays: Sequence[np.ndarray], kind: str) -> pa.Array:
+    values = np.concatenate(arrays).astype(np.int64 if kind == "long" else np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(values))
 
 
-def chunk_of(rows: list[pa.Array], links: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+def chunk_of(rows: list[pa.Array], links: list[np.ndarray]) -> pa.RecordBatch:
     """One row for some documents: their columns, the distinct pairs that they link with the number
     of documents that do, and for each document its pairs, by position, and how often it has each."""
     owner = np.repeat(np.arange(len(links)), list(map(len, links)))
     pairs, at = np.unique(np.concatenate(links), return_inverse=True)
     held, times = np.unique(owner * max(len(pairs), 1) + at, return_counts=True)
     owner, at = np.divmod(held, max(len(pairs), 1))
-    found = np.bincount(at, minlength=len(pairs)), np.bincount(owner, minlength=len(links))
-    one = lambda values: pa.array([values.astype("<u4").tobytes()])
-    return pa.RecordBatch.from_arrays([
-        pa.ListArray.from_arrays([0, len(links)], pa.concat_arrays(rows)),
-        pa.ListArray.from_arrays([0, len(pairs)], pa.array(pairs)), pa.ListArray.from_arrays([0, len(pairs)], pa.array(found[0])),
-        one(found[1]), one(at), one(times)], names=names)
-
-
-def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:
-    """How usual the links of every row are, from the pairs of ids in its array column ``links``.
-
-    A pair's count is the number of rows that have it. Adds ``n_links``, ``n_best`` (links whose
-    count is the highest of all pairs with the same first id, ties included) and ``count_sum``
-    (over all links), in place of ``links``. Repeated rows count like others; a null has no links.
-
-    Rows are counted in chunks that name each pair once, so a pair that every row has is shuffled
-    once for a chunk.
+    found, sizes = np.bincount(at, minlength=len(pairs)), np.bincount(owner, minlength=len(links))
+    packed = lambda values: pa.array([values.astype("<u4").tobytes()])
+    return pa.RecordBatch.from_pydict({
+        "rows": pa.ListArray.from_arrays([0, len(links)], pa.concat_arrays(rows)),
+        "pairs": list_column([pairs], "long"), "found": list_column([found], "long"),
+        "sizes": packed(sizes), "held": packed(at), "times": packed(times)})
+
+
+def rate_links(docs: DataFrame, describe: Callable[[Alignment], tuple], columns: dict[str, pa.DataType],
+               byte_level: str | None = None, pieces: str | None = None, text: str = "text") -> DataFrame:
+    """Align every text of ``docs`` and say how usual its links are in all of them.
+
+    The count of a pair of ids is the number of documents that link it. Gives each row's other
+    columns as the struct ``row``, the values that ``describe`` makes of its alignment under the
+    names ``columns``, and ``n_links``, ``n_best`` (links whose count is the highest of all pairs
+    with the same first id, ties included) and ``count_sum`` (over all links). Repeated rows count
+    like others; documents without tokens have zeros.
+
+    Documents are counted in chunks that name each pair once, so even a pair that every document
+    has is shuffled once for a chunk.
     """
-    spark = aligned.sparkSession
-    given = aligned.select(F.struct(*[aligned[c] for c in aligned.columns if c != links]).alias("row"), aligned[links].alias("links"))
-    row = given.schema["row"].dataType.simpleString()
-    names = ["rows", "pairs", "found", "sizes", "held", "times"]
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(load_aligner(byte_level, pieces))
+    given = rows_and_texts(docs, text)
+    known = "".join(f", `{name}` {'long' if kind == pa.int64() else kind}" for name, kind in columns.items())
+    row = f"struct<row: {given.schema['row'].dataType.simpleString()}{known.replace('` ', '`: ')}>"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held, n = [], [], 0
-        for batch in batches:
-            values, ends = batch.column(1).fill_null([]), batch.column(1).fill_null([]).offsets.to_numpy()
-            flat = values.values.to_numpy()
-            for i in range(len(batch)):
-                rows.append(batch.column(0).slice(i, 1))
-                held.append(flat[ends[i]:ends[i + 1]])
-                n += len(held[-1]) + 1
-                if n >= CHUNK_LINKS:
-                    yield chunk_of(rows, held, names)
-                    rows, held, n = [], [], 0
+        rows, links, n = [], [], 0
+        for part in slices(batches):
+            found = shared.value.align(part.column(1).to_pylist())
+            described = [pa.array(x, kind) for x, kind in zip(zip(*map(describe, found)), columns.values())]
+            rows.append(pa.StructArray.from_arrays([part.column(0), *described], names=["row", *columns]))
+            links += [x.links for x in found]
+            n += sum(len(x.links) + 1 for x in found)
+            if n >= CHUNK_LINKS:
+                yield chunk_of(rows, links)
+                rows, links, n = [], [], 0
         if rows:
-            yield chunk_of(rows, held, names)
+            yield chunk_of(rows, links)
 
     packed = given.mapInArrow(pack, f"rows array<{row}>, pairs array<long>, found array<long>, sizes binary, held binary, times binary")
     chunks = materialize(spark, packed.withColumn("chunk", F.monotonically_increasing_id()), "alignment-chunks")
@@ -212,32 +261,17 @@ def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:
     counts = pairs.groupBy("pairs").agg(F.sum("found").alias("n"))
     highest = F.max("n").over(Window.partitionBy(F.shiftright("pairs", 32)))
     counts = materialize(spark, counts.withColumn("best", F.col("n") == highest), "alignment-counts")
-    known = pairs.join(counts, "pairs").select(F.col("chunk").alias("of"), "pos", "n", "best")
+    rated = pairs.join(counts, "pairs").select(F.col("chunk").alias("of"), "pos", "n", "best")
 
-    def add_up(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        array = lambda name: np.frombuffer(chunk[name][0].as_py(), "<u4").astype(np.int64)
-        order = np.argsort(known["pos"].to_numpy())
-        count, best = known["n"].to_numpy()[order], known["best"].to_numpy()[order]
-        held, times, ends = array("held"), array("times"), np.cumsum(array("sizes"))
+    def add_up(chunk: pa.Table, rated: pa.Table) -> pa.Table:
+        unpacked = lambda name: np.frombuffer(chunk[name][0].as_py(), "<u4").astype(np.int64)
+        order = np.argsort(rated["pos"].to_numpy())
+        n, best = rated["n"].to_numpy()[order], rated["best"].to_numpy()[order]
+        held, times, ends = unpacked("held"), unpacked("times"), np.cumsum(unpacked("sizes"))
         total = lambda values: np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
-        rows = chunk["rows"].combine_chunks().values
-        return pa.table({"row": rows, "n_links": total(times), "n_best": total(times * best[held]), "count_sum": total(times * count[held])})
+        return pa.table({"row": chunk["rows"].combine_chunks().flatten(), "n_links": total(times),
+                         "n_best": total(times * best[held]), "count_sum": total(times * n[held])})
 
-    summed = (chunks.select("chunk", "rows", "sizes", "held", "times").groupBy("chunk").cogroup(known.groupBy("of"))
+    summed = (chunks.select("chunk", "rows", "sizes", "held", "times").groupBy("chunk").cogroup(rated.groupBy("of"))
               .applyInArrow(add_up, f"row {row}, n_links long, n_best long, count_sum long"))
     return summed.select("row.*", "n_links", "n_best", "count_sum")
-
-
-@F.arrow_udf(T.StringType())
-def group_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """The groups of each row as text such as ``5,17|9;3|4,8``; empty without tokens."""
-    found = []
-    for a, b, a_size, b_size in zip(*map(id_lists, (a_ids, b_ids, a_sizes, b_sizes))):
-        # Every id with the mark behind it; the ids of a group stand together, the first tokenizer's first.
-        a_marks, b_marks = np.full(len(a), ","), np.full(len(b), ",")
-        a_marks[np.cumsum(a_size) - 1], b_marks[np.cumsum(b_size) - 1] = "|", ";"
-        group = np.arange(len(a_size))
-        order = np.argsort(np.concatenate([np.repeat(2 * group, a_size), np.repeat(2 * group + 1, b_size)]), kind="stable")
-        ids, marks = np.concatenate([a, b])[order].tolist(), np.concatenate([a_marks, b_marks])[order].tolist()
-        found.append("".join([f"{i}{mark}" for i, mark in zip(ids, marks)])[:-1])
-    return pa.array(found, pa.string())

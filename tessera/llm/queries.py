@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,13 +105,15 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token groups under two vocabularies, and how usual their links are."""
-    aligned = alignment.align_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    groups = alignment.group_text("a_ids", "b_ids", "a_sizes", "b_sizes")
-    size = lambda ids: F.size(ids).cast("long")
-    counted = alignment.count_links(aligned.select(
-        "row.doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_sizes").alias("n_groups"),
-        groups.alias("groups"), "links").withColumn("groups", F.when(F.col("n_a") > 0, bpe.text_sha256(F.col("groups"))).otherwise("")))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+    columns = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string()}
+    rated = alignment.rate_links(read_table(spark, data_dir, "documents").select("doc_id", "text"), group_digest, columns)
+    return rated.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def group_digest(found: alignment.Alignment) -> tuple[int, int, int, str]:
+    """Numbers of tokens and groups, and the digest of the groups' text, empty without tokens."""
+    digest = sha256(found.groups().encode()).hexdigest() if len(found.a_ids) else ""
+    return len(found.a_ids), len(found.b_ids), len(found.a_sizes), digest
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

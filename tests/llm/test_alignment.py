@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -48,23 +49,25 @@ def test_alignment_equals_a_plain_version(docs, texts):
     best = defaultdict(int)
     for (x, _), n in counts.items():
         best[x] = max(best[x], n)
-    aligned = alignment.align_documents(docs(rows))
-    groups = alignment.group_text("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups")
-    found = alignment.count_links(aligned.select("row.doc_id", "a_ids", "b_ids", groups, "links")).collect()
-    assert len(found) == len(rows)
+    arrays = {r.row.doc_id: r for r in alignment.align_documents(docs(rows)).collect()}
+    found = alignment.rate_links(docs(rows), lambda x: (x.groups(),), {"groups": pa.string()}).collect()
+    assert len(found) == len(arrays) == len(rows)
     for r in found:
-        a, b = spans[r.doc_id]
-        assert (r.a_ids, r.b_ids) == ([x[0] for x in a], [x[0] for x in b])
+        (a, b), mine, whole = spans[r.row.doc_id], links[r.row.doc_id], arrays[r.row.doc_id]
+        assert (whole.a_ids, whole.b_ids) == ([x[0] for x in a], [x[0] for x in b])
+        assert (sum(whole.a_sizes), sum(whole.b_sizes), len(whole.a_sizes)) == (len(a), len(b), len(whole.b_sizes))
+        assert sorted(whole.links) == sorted(x << 32 | y for x, y in mine)
         assert r.groups == plain_groups(a, b)
-        mine = links[r.doc_id]
         assert (r.n_links, r.n_best, r.count_sum) == (
             len(mine), sum(counts[p] == best[p[0]] for p in mine), sum(counts[p] for p in mine))
 
 
-def test_chunks_and_missing_links(spark, monkeypatch):
-    monkeypatch.setattr(alignment, "CHUNK_LINKS", 3)
-    rows = [(1, [5 << 32 | 1, 5 << 32 | 2]), (1, [5 << 32 | 1] * 3), (None, None), (2, []), (3, [6 << 32 | 9])]
-    table = spark.createDataFrame(rows, "pos long, links array<long>").repartition(2)
-    found = alignment.count_links(table).collect()
-    assert sorted(map(tuple, found), key=str) == sorted([(1, 2, 1, 3), (1, 3, 3, 6), (None, 0, 0, 0), (2, 0, 0, 0), (3, 1, 1, 1)], key=str)
-    assert alignment.count_links(table.where("false")).isEmpty()
+def test_counts_reach_across_chunks(docs, monkeypatch):
+    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, None), (3, "a b a"), (4, "c")]
+    rated = lambda table: alignment.rate_links(table, lambda x: (), {}).select("row.doc_id", "n_links", "n_best", "count_sum")
+    want = sorted([(None, 2, 2, 8), (1, 2, 2, 8), (1, 2, 2, 8), (2, 0, 0, 0), (3, 3, 3, 12), (4, 1, 1, 1)], key=str)
+    for links in (1, 10**6):
+        monkeypatch.setattr(alignment, "CHUNK_LINKS", links)
+        monkeypatch.setattr(alignment, "SLICE_ROWS", 1)
+        assert sorted(map(tuple, rated(docs(rows)).collect()), key=str) == want
+    assert rated(docs(rows).where("false")).isEmpty()
