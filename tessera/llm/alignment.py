@@ -12,8 +12,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
-from itertools import chain, count
+from functools import cache, cached_property
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +30,13 @@ from tessera.session import materialize
 # How byte-level vocabularies cut a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The faster encoder cannot backtrack over white space as long as this.
-LONG_SPACE = re.compile(r"\s{5000}")
+SPACES = 5000
+LONG_SPACE = re.compile(rf"\s{{{SPACES}}}")
 # Neither tokenizer has a token that reaches from a word over the single space behind it.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Aligned words that a worker remembers, and how long they may be.
-MAX_WORDS, WORD_LENGTH = 100_000, 40
-SLICE_ROWS = 250
+MAX_WORDS, WORD_LENGTH = 250_000, 40
+SLICE_ROWS = 50
 # Links of the documents that are counted together before the counts are shuffled.
 CHUNK_LINKS = 1_000_000
 
@@ -55,15 +56,30 @@ class Alignment(NamedTuple):
 
     def groups(self) -> str:
         """The groups in order as text, such as ``5,17|9;3|4,8``."""
-        sides = (self.a_ids, self.a_sizes, "|"), (self.b_ids, self.b_sizes, ";")
-        marks, place = [], []
-        for side, (ids, sizes, mark) in enumerate(sides):
-            marks.append(np.full(len(ids), ","))
-            marks[side][np.cumsum(sizes) - 1] = mark
-            place.append(np.repeat(2 * np.arange(len(sizes)) + side, sizes))
+        texts, ids, place = marked_ids(), [], []
+        for side, (own, sizes) in enumerate(((self.a_ids, self.a_sizes), (self.b_ids, self.b_sizes))):
+            # Every id with the mark behind it, and its group and side as one number.
+            ids.append(own * len(MARKS))
+            ids[side][np.cumsum(sizes) - 1] += 1 + side
+            place.append(np.repeat(np.arange(side, 2 * len(sizes), 2), sizes))
         order = np.argsort(np.concatenate(place), kind="stable")
-        ids, marks = np.concatenate([self.a_ids, self.b_ids])[order], np.concatenate(marks)[order]
-        return "".join(chain.from_iterable(zip(map(str, ids.tolist()), marks.tolist())))[:-1]
+        return "".join(map(texts.__getitem__, np.concatenate(ids)[order].tolist()))[:-1]
+
+
+MARKS = ",|;"
+
+
+class MarkedIds(dict):
+    """Texts of ids with a mark behind them, each made when it is first needed."""
+
+    def __missing__(self, key: int) -> str:
+        self[key] = text = f"{key // len(MARKS)}{MARKS[key % len(MARKS)]}"
+        return text
+
+
+@cache
+def marked_ids() -> MarkedIds:
+    return MarkedIds()
 
 
 ARRAYS = {name: "long" if name == "links" else "int" for name in Alignment._fields}
@@ -79,7 +95,7 @@ class TokenAligner:
         # Single bytes come first, then every merge; each has the id that the vocabulary gives it.
         spelled = [t for t in codec.tokens if len(t) == 1] + [a + b for a, b in codec.merges]
         self.ranks = {token: rank for rank, token in enumerate(spelled)}
-        self.ids = [codec.tokens[token] for token in self.ranks]
+        self.ids = np.array([codec.tokens[token] for token in self.ranks], dtype=np.int32)
 
     def __getstate__(self) -> dict:
         return {k: self.__dict__[k] for k in ("files", "ranks", "ids")}
@@ -94,11 +110,13 @@ class TokenAligner:
         known.encode_special_tokens = True
         return known
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.ids.tolist(), count()))
+
     @cached_property
     def a_lengths(self) -> np.ndarray:
-        lengths = np.zeros(max(self.ids) + 1, dtype=np.int64)
-        lengths[self.ids] = list(map(len, self.ranks))
-        return lengths
+        return np.array(list(map(len, self.ranks)))
 
     @cached_property
     def pieces(self) -> sentencepiece.SentencePieceProcessor:
@@ -123,36 +141,41 @@ class TokenAligner:
     def known(self) -> dict[str, tuple[bytes, bytes] | None]:
         return {}
 
-    def byte_level_ids(self, text: str) -> list[int]:
-        if LONG_SPACE.search(text):
-            return self.patient.encode(text, add_special_tokens=False).ids
-        ids = self.ids
-        return [ids[rank] for rank in self.fast.encode_ordinary(text)]
+    def byte_level_ranks(self, text: str) -> list[int]:
+        if len(text) > SPACES and LONG_SPACE.search(text):
+            return list(map(self.rank_of.__getitem__, self.patient.encode(text, add_special_tokens=False).ids))
+        return self.fast.encode_ordinary(text)
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """Packed ids of whole texts under both tokenizers, nothing where bytes would be lost.
+        """Packed ranks of whole texts' tokens under the first tokenizer and ids under the second,
+        nothing where bytes would be lost.
 
         Words that were met before are not encoded again.
         """
         split = WORD_START.split if self.word_by_word else lambda text: [text]
         parts = [split(" " + t) if t else [] for t in texts]
-        known, packed = self.known, lambda ids: array("i", ids).tobytes()
+        known, b_bytes, packed = self.known, self.b_bytes, lambda ids: array("i", ids).tobytes()
         fresh = list({p for one in parts for p in one if p not in known})
         # The second tokenizer adds the first space itself.
         for part, b in zip(fresh, self.pieces.encode([p[1:] for p in fresh], num_threads=1)):
             # The first leaves every byte as it is, so only the second can differ.
-            same = b"".join(map(self.b_bytes.__getitem__, b)) == part.encode()
-            known[part] = (packed(self.byte_level_ids(part)), packed(b)) if same else None
+            same = b"".join([b_bytes[i] for i in b]) == part.encode()
+            known[part] = (packed(self.byte_level_ranks(part)), packed(b)) if same else None
         found = [[known[p] for p in one] for one in parts]
+        for part in fresh:
+            if len(part) > WORD_LENGTH:
+                del known[part]
         if len(known) > MAX_WORDS:
-            self.known = {p: known[p] for one in parts for p in one if len(p) <= WORD_LENGTH}
+            # The older half makes way; its frequent words come back with the next texts.
+            for part in list(islice(known, MAX_WORDS // 2)):
+                del known[part]
         return [(b"".join([a for a, _ in one]), b"".join([b for _, b in one])) if None not in one else (b"", b"") for one in found]
 
     def align(self, texts: list[str | None]) -> list[Alignment]:
         """Align whole texts, all in one go: both tokenizers have an end wherever a text ends."""
         encoded = self.encode(texts)
-        a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*encoded))
-        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        ranks, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*encoded))
+        a, a_ends, b_ends = self.ids[ranks], np.cumsum(self.a_lengths[ranks]), np.cumsum(self.b_lengths[b])
         a_index, b_index = dict(zip(a_ends.tolist(), count(1))), dict(zip(b_ends.tolist(), count(1)))
         cuts = sorted(a_index.keys() & b_index.keys())
         a_cuts, b_cuts = (np.array([0, *map(index.__getitem__, cuts)]) for index in (a_index, b_index))
