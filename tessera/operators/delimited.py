@@ -74,9 +74,12 @@ def key_by(df: DataFrame, key: str) -> DataFrame:
 
 def header_names(lines: DataFrame, file: str = "source_file", pos: str = "line_no",
                  line: str = "line", sep: str = ";") -> DataFrame:
-    """``(file, names)``: the header of each file (its line 1) split into column names."""
-    return lines.filter(F.col(pos) == 1).select(
-        F.col(file), _parts(F.col(line), sep).alias("_names")
+    """``(file, names)``: the header of each file (its line 1) split into column names.
+
+    A file that was delivered twice has one header still.
+    """
+    return lines.filter(F.col(pos) == 1).groupBy(F.col(file)).agg(F.min(line).alias("_header")).select(
+        file, _parts(F.col("_header"), sep).alias("_names")
     )
 
 
@@ -97,6 +100,22 @@ def discover_header_columns(headers: DataFrame, first: Sequence[str] = ()) -> li
     return extras + [n for n in first if n in names]
 
 
+def named_fields(records: DataFrame, width: int, columns: Sequence[str], keep: Sequence[str], sep: str = ";",
+                 quote: str = '"', escape: str = "\\") -> DataFrame:
+    """``keep`` and the fields called ``columns`` of every delimited text in column ``_line``, whose
+    fields have the up to ``width`` names of the array ``_names``.
+
+    Missing and empty fields are NULL and those beyond the names are dropped. Of equal names the
+    first counts. A line is parsed once, however many fields are wanted.
+    """
+    schema = ", ".join(f"c{i} string" for i in range(width + 1))
+    parsed = records.select(*keep, "_names", F.from_csv("_line", schema, {
+        "sep": sep, "quote": quote, "escape": escape, "mode": "PERMISSIVE"}).alias("_v"))
+    values = F.array(*[F.col(f"_v.c{i}") for i in range(width + 1)])
+    place = lambda name: F.array_position(F.col("_names"), F.lit(name)).cast("int") - 1
+    return parsed.select(*keep, *[F.get(values, place(c)).alias(c) for c in columns])
+
+
 def parse_by_header(lines: DataFrame, columns: Sequence[str] | None = None,
                     file: str = "source_file", pos: str = "line_no", line: str = "line",
                     sep: str = ";", quote: str = '"', escape: str = "\\",
@@ -118,22 +137,10 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str] | None = None,
     if columns is None:
         columns = discover_header_columns(headers, standard)
     layouts = headers.select(F.size("_names").alias("w")).agg(F.max("w")).first()[0] or 0
-    width = max(int(layouts), 1) + 1
-    schema = ", ".join(f"c{i} string" for i in range(width))
     records = lines.filter(F.col(pos) > 1).select(
         F.col(file), F.col(pos), strip_one_cr(F.col(line)).alias("_line")
     ).filter(F.col("_line") != "")
-    parsed = records.join(headers, file, "inner").select(
-        file, pos, "_names",
-        F.from_csv("_line", schema, {"sep": sep, "quote": quote, "escape": escape,
-                                     "mode": "PERMISSIVE"}).alias("_v"),
-    )
-    values = F.array(*[F.col(f"_v.c{i}") for i in range(width)])
-    names = F.col("_names")
-    return parsed.select(
-        file, pos,
-        *[F.get(values, F.array_position(names, F.lit(c)).cast("int") - 1).alias(c) for c in columns],
-    )
+    return named_fields(records.join(headers, file, "inner"), max(int(layouts), 1), columns, [file, pos], sep, quote, escape)
 
 
 def parse_report(lines: DataFrame, file: str = "source_file", pos: str = "line_no",

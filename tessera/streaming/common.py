@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -50,9 +49,3 @@ def read_batches(spark: SparkSession, target: str, schema: StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(target)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], version: str = "batch") -> DataFrame:
-    """The row of each key from its most recent batch."""
-    rest = F.struct(*[c for c in df.columns if c not in keys])
-    return df.groupBy(*keys).agg(F.max_by(rest, version).alias("last")).select(*keys, "last.*")

@@ -17,9 +17,8 @@ from tessera.operators.timeseries import daily_mean
 from tessera.plans.consumption import flow_join
 from tessera.plans.planets import PLANET_COLUMNS, payload_rows, rejected_payloads
 from tessera.session import materialize
-from tessera.streaming.common import (
-    arriving, batch_writer, latest_per_key, read_batches, run_available,
-)
+from tessera.sinks.tables import replace_rows
+from tessera.streaming.common import arriving, batch_writer, read_batches, run_available
 
 FLOW_COLUMNS = [*CONSO_COLUMNS, "date_publication", "ligne", "code", "int_v2_40c"]
 
@@ -71,16 +70,19 @@ def envelope_ingest_stream(spark: SparkSession, source: str, target: str, checkp
 
 def daily_mean_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       schema) -> DataFrame:
-    """Running daily means per series. The aggregation state (sum and counts per series
-    and day) lives in the checkpoint; each batch writes the days it updated, and the
-    target resolves each day to its latest version. No watermark: late rows still count."""
+    """Running daily means per series, kept up to date in the table ``target``.
+
+    Sum and counts per series and day are state in the checkpoint. Each batch puts the days it
+    updated in the place of their old rows, so the target always has one row for a series and
+    day, also after a batch is replayed. No watermark: late rows still count."""
     ticks = arriving(spark, source, schema).select("series", "Timestamp", "Weighted_Price")
     agg = daily_mean(ticks)
-    run_available(agg.writeStream.outputMode("update")
-                  .foreachBatch(batch_writer(target, lambda b, _: b))
-                  .option("checkpointLocation", checkpoint))
-    return latest_per_key(read_batches(spark, target), ["series", "day"]).select(
-        "series", "day", "mean_price", "n_rows", "n_values")
+
+    def update(batch: DataFrame, _: int) -> None:
+        replace_rows(materialize(batch.sparkSession, batch, "updated-days"), target, ["series", "day"], "day")
+
+    run_available(agg.writeStream.outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint))
+    return spark.read.schema(agg.schema).parquet(target).select("series", "day", "mean_price", "n_rows", "n_values")
 
 
 def forecast_serve_stream(spark: SparkSession, source: str, models: DataFrame, target: str,

@@ -39,11 +39,32 @@ def test_flights_from_csv_files(spark, tmp_path):
 
 def test_delimited_files_with_drifting_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text('x;y\n1; "q;r" \n"a;b";2\n')
-    (tmp_path / "b.csv").write_text("y;z\n3;4\n")
     assert read_delimited(spark, str(tmp_path / "a.csv")).count() == 2
-    got = read_with_drift(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], declared=["w", "y"])
-    assert got.columns == ["w", "y", "x", "z"]
-    assert {tuple(r) for r in got.where("x is null or x = 'a;b'").collect()} == {(None, "2", "a;b", None), (None, "3", None, "4")}
+    odd = tmp_path / "2021 b+c" / "é%20[1]{x}*.csv"
+    odd.parent.mkdir()
+    # A repeated header line is a record, a value ends with its line, and blank lines are none.
+    odd.write_bytes('y;z\r\n3;4\r\n\r\n\ny;z\n"5;6\n7;;8\n'.encode())
+    (tmp_path / "only.csv").write_text("y;w\n")
+    (tmp_path / "empty.csv").write_text("")
+    got = read_with_drift(spark, str(tmp_path))
+    assert got.columns == ["source_file", "w", "x", "y", "z"]
+    rows = {(r.source_file.split("/")[-1], r.x, r.y, r.z) for r in got.collect()}
+    assert rows == {("a.csv", "1", ' "q', None), ("a.csv", "a;b", "2", None), (odd.name, None, "3", "4"),
+                    (odd.name, None, "y", "z"), (odd.name, None, "5;6", None), (odd.name, None, "7", None)}
+
+
+def test_files_of_one_layout_are_read_together(spark, tmp_path):
+    headers = ["a;b", "b;a;c", "c"]
+    for i in range(300):
+        (tmp_path / f"{i:03}.csv").write_text(f"{headers[i % 3]}\n{i};{i + 1}\n")
+    got = read_with_drift(spark, str(tmp_path), ["a", "c", "other"])
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
+    want = {(str(i), None, None) if i % 3 == 0 else (str(i + 1), None, None) if i % 3 == 1 else (None, str(i), None) for i in range(300)}
+    assert {tuple(r)[1:] for r in got.collect()} == want and got.count() == 300
+    (tmp_path / "none").mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_with_drift(spark, str(tmp_path / "none"))
 
 
 def test_json_array_files(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.timeseries import daily_mean
 from tessera.plans.planets import payload_rows
+from tessera.sinks.tables import replace_rows
 from tessera.streaming.jobs import daily_mean_stream, planet_append_stream
 
 TICKS = "series string, Timestamp long, Weighted_Price double"
@@ -26,6 +27,21 @@ def test_daily_mean_stream_restart(spark, tmp_path):
     as_set = lambda df: sorted(tuple(r) for r in df.select("series", "day", "mean_price", "n_rows", "n_values").collect())
     assert as_set(got) == as_set(want) == as_set(again)
     assert dict(((r.series, r.day), r.mean_price) for r in got.collect())[("a", dt.date(1970, 1, 1))] == 3.0
+    # Late ticks replaced their days in the table itself.
+    assert spark.read.parquet(str(out)).groupBy("series", "day").count().where("count > 1").isEmpty()
+
+
+def test_replaced_rows_leave_other_days_alone(spark, tmp_path):
+    table, row = str(tmp_path / "t"), "series string, day date, n int"
+    d1, d2, d3 = (dt.date(2024, 1, i) for i in (1, 2, 3))
+    replace_rows(spark.createDataFrame([("a", d1, 1), (None, d1, 1), ("a", d2, 1)], row), table, ["series", "day"], "day")
+    untouched = {p: p.stat().st_mtime_ns for p in (tmp_path / "t" / "day=2024-01-02").glob("part*")}
+    for _ in range(2):
+        replace_rows(spark.createDataFrame([(None, d1, 2), ("b", d1, 2), ("a", d3, 2)], row), table, ["series", "day"], "day")
+        got = spark.read.parquet(table).select("series", "day", "n").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(
+            [("a", d1, 1), (None, d1, 2), ("b", d1, 2), ("a", d2, 1), ("a", d3, 2)], key=str)
+    assert untouched and all(p.stat().st_mtime_ns == t for p, t in untouched.items())
 
 
 def test_planet_stream_restart(spark, tmp_path):
