@@ -12,6 +12,7 @@ from tessera.operators.envelopes import (
 )
 from tessera.session import fresh_path, materialize, read_table
 from tessera.sinks.tables import create_string_table, read_back
+from tessera.sources.files import read_json_arrays
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,24 @@ def envelope_read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "recordid", "file_name", "datasetid", F.col("_map").alias("fields"))
 
 
+def envelopes_from_files(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
+    """The envelopes of the files below ``folder``, each a JSON array, with ``fields`` as a string map.
+
+    Below ``rejects`` it writes the elements whose ``fields`` is no object (``elements``) and the
+    files that are not one valid array (``files``).
+    """
+    elements, broken = read_json_arrays(spark, folder)
+    broken.write.parquet(f"{rejects}/files")
+    member = lambda name: F.try_element_at("members", F.lit(name))
+    # A text written as a JSON string loses its quotes and escapes here, and a null is no text.
+    text = lambda name: F.get_json_object(F.concat(F.lit("["), member(name), F.lit("]")), "$[0]").alias(name)
+    names = "recordid", "datasetid", "record_timestamp"
+    p = parsed(elements.select("source_file", "pos", F.col("members").isNull().alias("odd"), *map(text, names), member("fields").alias("fields")))
+    usable = ~F.col("odd") & (F.col("_status") != "rejected")
+    p.filter(~usable).select("source_file", "pos", *names, "fields").write.parquet(f"{rejects}/elements")
+    return p.filter(usable).select("source_file", *names, F.col("_map").alias("fields"))
+
+
 def envelope_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose ``fields`` text is not a JSON object."""
     return rejected(_parsed(spark, data_dir)).select("recordid", "file_name", "fields")

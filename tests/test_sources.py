@@ -1,13 +1,13 @@
 """File and database readers give back what the files and tables hold."""
 
-import json
-
 import pytest
 
+from tessera.functions.json_text import array_elements
 from tessera.plans.consumption import nested_copy
 from tessera.plans.flights import flights_from_csv
 from tessera.plans.prices import serve
-from tessera.sources.files import read_delimited, read_json_records, read_lines, read_with_drift
+from tessera.sources import files
+from tessera.sources.files import read_delimited, read_json_arrays, read_lines, read_with_drift
 from tessera.sources.jdbc import URL_SETTING, database_url
 
 
@@ -67,10 +67,33 @@ def test_files_of_one_layout_are_read_together(spark, tmp_path):
         read_with_drift(spark, str(tmp_path / "none"))
 
 
-def test_json_array_files(spark, tmp_path):
-    (tmp_path / "a.json").write_text(json.dumps([{"recordid": "r", "fields": {"k": 1, "t": "é"}}, {"recordid": "s"}]))
-    got = {r.recordid: r.fields for r in read_json_records(spark, str(tmp_path)).collect()}
-    assert got == {"r": {"k": "1", "t": "é"}, "s": None}
+def test_json_arrays_are_cut_into_their_elements():
+    # Made-up arrays, valid and not, read in pieces of every length.
+    valid = {'[]': [], ' [ ] \n': [], '[1, "a,]\\"" ,{"b":[1,{"c":"}"}]}]': ["1", '"a,]\\""', '{"b":[1,{"c":"}"}]}'], "[[]]": ["[]"]}
+    for text, want in valid.items():
+        for n in range(1, len(text) + 1):
+            assert list(array_elements(text[i:i + n] for i in range(0, len(text), n))) == want
+    for text in ["", "{}", "[1", "[1] 2", "[1][2]", "x[1]", '["a', "[1}", "1", "[1]]", "]"]:
+        for n in range(1, len(text) + 2):
+            with pytest.raises(ValueError):
+                list(array_elements(text[i:i + n] for i in range(0, len(text), n)))
+
+
+def test_json_array_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "READ_CHARS", 100)
+    (tmp_path / "a b+c%20é").mkdir()
+    # Made-up envelopes: values as written, other elements, and files that are not one array.
+    many = ",\n".join(f'{{"recordid": "r{i}", "fields": {{"k": {i}.50, "t": [1,  "é"]}}}}' for i in range(500))
+    (tmp_path / "a b+c%20é" / "x.json").write_text(f"[{many}]")
+    (tmp_path / "b.json").write_text('[{"recordid": "s", "recordid": "t"}, 5, null, [1], {}, {"fields": "x"}]')
+    for i, text in enumerate(['[{"recordid": "u"}, {"a": 1,}]', '[{"recordid": "v"}', " ", "[1,]", "[NaN]"]):
+        (tmp_path / f"bad{i}.json").write_text(text)
+    elements, broken = read_json_arrays(spark, str(tmp_path))
+    assert {r.source_file[-9:] for r in broken.collect()} == {f"bad{i}.json" for i in range(5)}
+    got = {(r.source_file.split("/")[-1], r.pos): r.members for r in elements.collect()}
+    assert len(got) == 506
+    assert got["x.json", 7] == {"recordid": '"r7"', "fields": '{"k": 7.50, "t": [1,  "é"]}'}
+    assert [got["b.json", i] for i in range(6)] == [{"recordid": '"t"'}, None, None, None, {}, {"fields": '"x"'}]
 
 
 def test_database_comes_from_caller_then_session(spark):
