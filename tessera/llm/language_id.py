@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 SLOTS = 1 << 16
 LONGEST = 3
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -136,9 +138,12 @@ def language_sample(docs: DataFrame, text: str, lang: str, doc_id: str, max_rows
     id none. Only the chosen ids are broadcast.
     """
     named = docs.select(docs[doc_id].alias("id"), docs[lang].cast("string").alias("lang")).where("id is not null and lang is not null")
-    share = max(1, max_rows // max(1, named.select("lang").distinct().count()))
+    counts = materialize(docs.sparkSession, named.groupBy("lang").agg(F.count("*").alias("n")), "language-counts")
+    share = max(1, max_rows // max(1, counts.count()))
+    # Twice the share by their hashes, so that the ranking sees few rows of any language.
+    near = named.join(counts, "lang").where(F.pmod(F.xxhash64("id"), "n") < 2 * share + 50)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = named.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share).select("id").distinct().limit(max_rows)
+    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= share).select("id").distinct().limit(max_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
