@@ -10,8 +10,8 @@ weights have no effect, leaving 29 parameters ``p``::
 
 stored in the order wi, bi, wc, bc, wo, bo, wd (four each), bd.
 
-Training runs one series per task (``groupBy(series).applyInPandas``) with NumPy, since a
-series is a few thousand daily points at most; Spark spreads the series over executors.
+Training runs groups of series with NumPy, each step for the whole group at once, since a
+series is a few thousand daily points at most; Spark spreads the groups over executors.
 Scoring is a join to the model table followed by native column arithmetic, so it stays
 inside whole-stage code generation.
 """
@@ -33,6 +33,7 @@ ship_by_value(__name__)
 
 UNITS = 4
 N_PARAMS = 7 * UNITS + 1
+GROUP_SERIES = 200
 MODEL_SCHEMA = "series string, lo double, hi double, n_pairs bigint, params array<double>"
 
 
@@ -138,6 +139,51 @@ def fit_series(x: np.ndarray, y: np.ndarray, seed: int, epochs: int = 100, batch
     return _unpack(q)
 
 
+def fit_many(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], seeds: Sequence[int], epochs: int = 100,
+             batch_size: int = 5, lr: float = 0.001, beta1: float = 0.9, beta2: float = 0.999,
+             eps: float = 1e-7) -> np.ndarray:
+    """:func:`fit_series` for many series, each optimiser step taken for all of them at once.
+
+    Series are rows of padded arrays, the longest first, so the series that still have a batch are
+    the upper rows. Each keeps its own shuffle, step count and parameters.
+    """
+    order = np.argsort([-len(x) for x in xs], kind="stable")
+    sizes = np.array([len(xs[i]) for i in order])
+    rngs = [np.random.default_rng(seeds[i]) for i in order]
+    q = np.array([_pack(init_params(rng)) for rng in rngs])
+    m, v, t = np.zeros_like(q), np.zeros_like(q), np.zeros((len(q), 1))
+    width = -(-sizes[0] // batch_size) * batch_size
+    x, y = np.zeros((len(q), width)), np.zeros((len(q), width))
+    real = np.arange(width) < sizes[:, None]
+    for _ in range(epochs):
+        for row, (i, rng) in enumerate(zip(order, rngs)):
+            shuffled = rng.permutation(sizes[row])
+            x[row, :sizes[row]], y[row, :sizes[row]] = xs[i][shuffled], ys[i][shuffled]
+        for start in range(0, width, batch_size):
+            n, part = int((sizes > start).sum()), slice(start, start + batch_size)
+            grad = _grads(q[:n], x[:n, part, None], y[:n, part], real[:n, part])
+            t[:n] += 1
+            m[:n] = beta1 * m[:n] + (1 - beta1) * grad
+            v[:n] = beta2 * v[:n] + (1 - beta2) * grad * grad
+            q[:n] -= (lr * np.sqrt(1 - beta2 ** t[:n]) / (1 - beta1 ** t[:n])) * m[:n] / (np.sqrt(v[:n]) + eps)
+    found = np.empty_like(q)
+    found[order] = [_unpack(row) for row in q]
+    return found
+
+
+def _grads(q: np.ndarray, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """:func:`_packed_grad` for a batch of each series; values that are not ``real`` are padding."""
+    a = 1.0 / (1.0 + np.exp(-(x * q[:, None, 0:12] + q[:, None, 12:24])))
+    i, g, o = a[..., 0:4], a[..., 4:8], a[..., 8:12]
+    sc = 1.0 / (1.0 + np.exp(-(i * g)))
+    h, wd = o * sc, q[:, None, 24:28]
+    dy = 2.0 / real.sum(axis=1, keepdims=True) * ((h * wd).sum(axis=2) + q[:, 28:29] - y) * real
+    dh = dy[..., None] * wd
+    dc = dh * o * sc * (1 - sc)
+    dz = np.concatenate([dc * g, dc * i, dh * sc], axis=2) * a * (1 - a)
+    return np.concatenate([(dz * x).sum(axis=1), dz.sum(axis=1), (h * dy[..., None]).sum(axis=1), dy.sum(axis=1, keepdims=True)], axis=1)
+
+
 def series_seed(series: str, seed: int) -> int:
     """A per-series seed that does not depend on which task trains the series."""
     return (zlib.crc32(series.encode("utf-8")) ^ seed) & 0x7FFFFFFF
@@ -147,27 +193,28 @@ def fit_forecasters(pairs: DataFrame, by: str = "series", epochs: int = 100, bat
                     seed: int = 42) -> DataFrame:
     """One model row per series with pairs: ``series, lo, hi, n_pairs, params``.
 
-    ``pairs`` holds ``series, day, x, y, lo, hi``. Each group is sorted by day before the
-    seeded shuffle, so a model does not depend on row order.
+    ``pairs`` holds ``series, day, x, y, lo, hi``. Each series is sorted by day before the
+    seeded shuffle, so a model does not depend on row order. Series are dealt into groups by
+    their hash, about ``GROUP_SERIES`` in each once every core has one, and a group is trained
+    together.
     """
 
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        name = pdf[by].iloc[0]
-        p = fit_series(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float),
-                       series_seed(name, seed), epochs, batch_size)
+        groups = [(name, rows.sort_values("day")) for name, rows in pdf.groupby("series")]
+        params = fit_many([g["x"].to_numpy(float) for _, g in groups], [g["y"].to_numpy(float) for _, g in groups],
+                          [series_seed(name, seed) for name, _ in groups], epochs, batch_size)
         return pd.DataFrame({
-            "series": [name], "lo": [float(pdf["lo"].iloc[0])], "hi": [float(pdf["hi"].iloc[0])],
-            "n_pairs": [len(pdf)], "params": [p.tolist()],
+            "series": [name for name, _ in groups], "lo": [float(g["lo"].iloc[0]) for _, g in groups],
+            "hi": [float(g["hi"].iloc[0]) for _, g in groups], "n_pairs": [len(g) for _, g in groups], "params": params.tolist(),
         })
 
     cols = pairs.select(F.col(by).alias("series"), "day", "x", "y", "lo", "hi")
-    # Pairs are tiny next to the training work, so AQE would pack every series into one
-    # task; an explicit range partitioning gives each series (about) a task of its own.
-    spread = cols.sparkSession.sparkContext.defaultParallelism * 4
-    n_series = cols.select("series").distinct().limit(spread).count()
-    cols = cols.repartitionByRange(max(n_series, 1), "series")
-    return cols.groupBy("series").applyInPandas(train, MODEL_SCHEMA)
+    n_series = cols.select("series").distinct().count()
+    n_groups = max(min(n_series, cols.sparkSession.sparkContext.defaultParallelism), -(-n_series // GROUP_SERIES), 1)
+    # Pairs are tiny next to the training work, so AQE would pack all groups into one task; a
+    # given number of partitions stays as it is.
+    dealt = cols.withColumn("part", F.pmod(F.xxhash64("series"), F.lit(n_groups))).repartition(n_groups, "part")
+    return dealt.groupBy("part").applyInPandas(train, MODEL_SCHEMA)
 
 
 def network(params: Column, x: Column) -> Column:
@@ -211,6 +258,6 @@ def load_models(spark, path: str) -> DataFrame:
 
 
 __all__: Sequence[str] = [
-    "fit_forecasters", "forecast", "network", "forward", "loss_and_grad", "fit_series",
+    "fit_forecasters", "forecast", "network", "forward", "loss_and_grad", "fit_series", "fit_many",
     "save_models", "load_models",
 ]

@@ -1,10 +1,10 @@
-"""Row numbers within groups of any size, and groups held in pieces."""
+"""Row numbers within groups of any size, groups held in pieces, and the first rows of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialize
@@ -31,6 +31,16 @@ def with_places(df: DataFrame, key: str, order: Sequence[str], place: str = "pla
     return placed.select("row.*", (F.col("at") + F.col("shift")).alias(place))
 
 
+def first_rows(df: DataFrame, n: int, *order: Column, rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows in an order, numbered from 1 in the column ``rank``.
+
+    Every task keeps its own first ``n`` rows and one task merges those, so nothing else is sorted
+    or shuffled. End the order with a key, or equal rows may come out differently in each run.
+    """
+    first = df.orderBy(*order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), *df.columns)
+
+
 def cogroup_pieces(inputs: Mapping[str, tuple[DataFrame, Sequence[str]]], key: str, rows: int = 1000) -> DataFrame:
     """Each key's records from several inputs side by side, in pieces of at most ``rows`` records.
 

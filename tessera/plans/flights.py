@@ -17,6 +17,7 @@ from tessera.operators.classify import (
 from tessera.operators.metrics import (
     binned_roc_auc, classification_metrics, confusion_counts, roc_auc, with_rates,
 )
+from tessera.operators.places import first_rows
 from tessera.session import fresh_path, materialize, read_table
 from tessera.sources.files import read_typed_csv
 
@@ -159,6 +160,14 @@ def flight_delay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_metrics(flight_delay_classifier(spark, data_dir), "label", "prediction")
 
 
+def flight_most_likely_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 test flights that the classifier holds most likely to arrive late, ties by flight
+    id; repeated rows of a flight count once."""
+    scored = flight_delay_classifier(spark, data_dir).dropDuplicates(["flight_id"])
+    found = first_rows(scored, 100, F.col("probability").desc(), F.col("flight_id"))
+    return found.select("rank", "flight_id", "label", "probability", "prediction")
+
+
 def flight_delay_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics and ROC area of the plain and the tuned classifier on the same test flights."""
     used = _stored_used(spark, data_dir)

@@ -18,6 +18,7 @@ from tessera.plans.consumption import flow_join
 from tessera.plans.planets import PLANET_COLUMNS, payload_rows, rejected_payloads
 from tessera.session import materialize
 from tessera.sinks.tables import replace_rows
+from tessera.sources.files import source_path
 from tessera.streaming.common import arriving, batch_writer, read_batches, run_available
 
 FLOW_COLUMNS = [*CONSO_COLUMNS, "date_publication", "ligne", "code", "int_v2_40c"]
@@ -79,10 +80,12 @@ def daily_mean_stream(spark: SparkSession, source: str, target: str, checkpoint:
     agg = daily_mean(ticks)
 
     def update(batch: DataFrame, _: int) -> None:
-        replace_rows(materialize(batch.sparkSession, batch, "updated-days"), target, ["series", "day"], "day")
+        # Stored by month, as a folder for each day would hold little more than its file's footer.
+        days = batch.withColumn("month", F.trunc("day", "month"))
+        replace_rows(materialize(batch.sparkSession, days, "updated-days"), target, ["series", "day"], "month")
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint))
-    return spark.read.schema(agg.schema).parquet(target).select("series", "day", "mean_price", "n_rows", "n_values")
+    return spark.read.parquet(target).select("series", "day", "mean_price", "n_rows", "n_values")
 
 
 def forecast_serve_stream(spark: SparkSession, source: str, models: DataFrame, target: str,
@@ -127,6 +130,25 @@ def publish_stream(spark: SparkSession, source: str, topic: str, checkpoint: str
     return spark.read.parquet(topic)
 
 
+def publish_files_stream(spark: SparkSession, folder: str, topic: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Each text file that arrives below ``folder`` becomes one message in the ``topic`` folder.
+
+    Messages have the file's path as ``file_name`` and the time it was written as ``arrived_at``.
+    The checkpoint knows the files published before, so a restart repeats none. ``max_files``
+    limits a micro-batch. A file is held whole, as it is one message; files of no bytes are passed
+    over, as Spark does. Move files into the folder once they are complete.
+    """
+    from tessera.operators.relay import publish
+
+    reader = spark.readStream.schema("value string").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.text(folder, wholetext=True).select(source_path().alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+                                       F.col("value").alias("content"))
+    run_available(publish(files).writeStream.format("parquet").option("path", topic).option("checkpointLocation", checkpoint))
+    return spark.read.parquet(topic)
+
+
 def consume_stream(spark: SparkSession, source: str, table: str, quarantine: str,
                    checkpoint: str, schema, keep: list[str], dedup_key: str | None = "message_id") -> DataFrame:
     """Messages decoded as they arrive; readings appended to ``table``, rejected messages

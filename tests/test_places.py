@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tessera.operators.delimited import parse_by_header
-from tessera.operators.places import cogroup_pieces, with_places
+from tessera.operators.places import cogroup_pieces, first_rows, with_places
 
 
 def test_places_count_every_key_through(spark):
@@ -33,6 +35,17 @@ def test_groups_in_pieces(spark):
     assert pieces["free", 0] == ([], ["f"]) and pieces["only", 0] == ([3], [])
 
 
+def test_first_rows_break_ties_and_sort_nothing_else(spark):
+    rows = [(i, i % 3 / 2) for i in range(90)]
+    df = spark.createDataFrame(rows, "id int, score double").repartition(6)
+    first = first_rows(df, 35, F.col("score").desc(), F.col("id"))
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))[:35]
+    assert [tuple(r) for r in first.orderBy("rank").collect()] == [(k + 1, *r) for k, r in enumerate(want)]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert first_rows(df, 500, F.col("id")).count() == 90
+
+
 def test_file_delivered_twice_keeps_its_rows(spark):
     rows = [("f", 1, "a;b"), ("f", 2, "1;2")] * 2
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")

@@ -5,10 +5,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tessera.operators.relay import publish
 from tessera.operators.timeseries import daily_mean
 from tessera.plans.planets import payload_rows
 from tessera.sinks.tables import replace_rows
-from tessera.streaming.jobs import daily_mean_stream, planet_append_stream
+from tessera.streaming.jobs import daily_mean_stream, planet_append_stream, publish_files_stream
 
 TICKS = "series string, Timestamp long, Weighted_Price double"
 
@@ -88,3 +89,19 @@ def test_relay_consume_restart_ignores_redelivery(spark, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "q" / "messages")).collect()
     assert [(r.message_id, r.reason) for r in quarantined] == [("m3", "base64")]
     assert spark.read.parquet(str(tmp_path / "q" / "lines")).count() == 1
+
+
+def test_arriving_files_are_published_once(spark, tmp_path):
+    src, args = tmp_path / "in", (str(tmp_path / "topic"), str(tmp_path / "ck"))
+    (src / "2024 a+b").mkdir(parents=True)
+    # Made-up file contents: several lines, no final line end, and one blank line.
+    texts = {"2024 a+b/x%20.txt": '{"a": 1}\r\n\n{"b": "é"}', "y.txt": "one\n", "z.txt": "\n"}
+    for name, text in list(texts.items())[:2]:
+        (src / name).write_bytes(text.encode())
+    publish_files_stream(spark, str(src), *args)
+    (src / "z.txt").write_bytes(texts["z.txt"].encode())
+    for _ in range(2):
+        got = publish_files_stream(spark, str(src), *args, max_files=1)
+    want = publish(spark.createDataFrame([(n, t) for n, t in texts.items()], "file_name string, content string"), ["file_name"])
+    found = {r.file_name.split(f"{src}/")[1]: (r.n_elements, r.data) for r in got.collect()}
+    assert found == {r.file_name: (r.n_elements, r.data) for r in want.collect()} and got.count() == 3
