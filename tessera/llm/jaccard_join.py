@@ -76,54 +76,48 @@ def deal_shingles(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
 
 
 def count_owners(n_buckets: int):
-    """Function of one bucket: in how many sets each of its shingles is, told to the sets.
+    """Function of one bucket: the shingles that several sets have, told to each of these sets.
 
-    The rows it returns hold, for the sets of one group, the number of shingles that nobody
-    else has and the shared ones with their frequencies.
+    A row has, for the sets of one group, their shared shingles and in how many sets each is.
+    Shingles of one set only are not sent on, as their number follows from the set's size.
     """
 
     def count(table: pa.Table) -> pa.Table:
         owner, token, _ = unpack(table)
         _, place, sizes = np.unique(token, return_inverse=True, return_counts=True)
         freq = sizes[place]
-        group = (owner.view(np.uint64) % np.uint64(n_buckets)).astype(np.int64)
+        owner, token, freq = owner[freq > 1], token[freq > 1], freq[freq > 1]
+        group = owner % n_buckets
         order = np.lexsort((owner, group))
-        owner, token, freq, group = owner[order], token[order], freq[order], group[order]
-        ends = np.flatnonzero(np.diff(group, append=-1)) + 1
-        rows, low = [], 0
-        for high in ends:
-            names, start = np.unique(owner[low:high], return_index=True)
-            alone = np.add.reduceat((freq[low:high] == 1).astype(np.int64), start)
-            shared = freq[low:high] > 1
-            rows.append((int(group[low]), names.tobytes(), alone.astype("<u4").tobytes(),
-                         owner[low:high][shared].tobytes(), token[low:high][shared].tobytes(),
-                         np.minimum(freq[low:high][shared], 2**31).astype("<u4").tobytes()))
-            low = high
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(
-            zip(*rows), [pa.int32()] + [pa.binary()] * 5)], names=["part", "names", "alone", "owners", "tokens", "freqs"])
+        owner, token, freq, group = owner[order], token[order], np.minimum(freq[order], 2**31).astype("<u4"), group[order]
+        parts, low = np.unique(group, return_index=True)
+        packed = lambda values: pa.array([values[i:j].tobytes() for i, j in zip(low, np.append(low[1:], len(group)))], pa.binary())
+        return pa.table({"part": pa.array(parts, pa.int64()), "owners": packed(owner), "tokens": packed(token), "freqs": packed(freq)})
 
     return count
 
 
 def first_shingles(percent: int):
-    """Function of one group of sets: those that can have a partner, with their prefixes.
+    """Function of one group of sets, from their shared shingles and their sizes: those that can
+    have a partner, with their prefixes.
 
     A set of n shingles shares at least ``percent`` of them with any partner; so of its first
     n - needed + 1 shingles in any order, one is shared.
     """
 
-    def choose(table: pa.Table) -> pa.Table:
-        names, place = np.unique(joined(table.column("names"), "<i8"), return_inverse=True)
-        alone = np.bincount(place, joined(table.column("alone"), "<u4"), len(names)).astype(np.int64)
-        owner = np.searchsorted(names, joined(table.column("owners"), "<i8"))
+    def choose(table: pa.Table, sets: pa.Table) -> pa.Table:
+        names, owner = np.unique(joined(table.column("owners"), "<i8"), return_inverse=True)
         token, freq = joined(table.column("tokens"), "<i8"), joined(table.column("freqs"), "<u4")
         order = np.argsort(owner, kind="stable")
         owner, token, freq = owner[order], token[order], freq[order]
         bounds = np.searchsorted(owner, np.arange(len(names) + 1))
         out = {k: [] for k in ("set_id", "n", "alone", "tokens", *[f"prefix{i}" for i in range(ORDERS)])}
-        sizes = alone + np.diff(bounds)
+        known = np.argsort(sets.column("set_id").to_numpy())
+        known = known[np.searchsorted(sets.column("set_id").to_numpy(), names, sorter=known)]
+        sizes = sets.column("n_shingles").to_numpy()[known]
+        alone = sizes - np.diff(bounds)
         open_places = sizes - (percent * sizes + 99) // 100 + 1 - alone
-        for i in np.flatnonzero((open_places > 0) & (sizes > alone)):
+        for i in np.flatnonzero(open_places > 0):
             mine = slice(bounds[i], bounds[i + 1])
             t, f, n = token[mine], freq[mine], open_places[i]
             out["set_id"].append(int(names[i]))
@@ -190,9 +184,10 @@ def jaccard_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_ENTRIES))
     counted = deal_shingles(docs, width, n_buckets).groupBy("bucket").applyInArrow(
-        count_owners(n_buckets), "part int, names binary, alone binary, owners binary, tokens binary, freqs binary")
+        count_owners(n_buckets), "part long, owners binary, tokens binary, freqs binary")
+    sizes = sets.where("n_shingles > 0").select(F.pmod("set_id", F.lit(n_buckets)).alias("of"), "set_id", "n_shingles").distinct()
     prefixes = ", ".join(f"prefix{k} array<long>" for k in range(ORDERS))
-    candidates = materialize(spark, counted.groupBy("part").applyInArrow(
+    candidates = materialize(spark, counted.groupBy("part").cogroup(sizes.groupBy("of")).applyInArrow(
         first_shingles(percent), f"set_id long, n long, alone long, tokens array<long>, {prefixes}"), "jaccard-candidates")
     found = connected_components(similar_sets(candidates, percent))
 
