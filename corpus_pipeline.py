@@ -40,10 +40,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their weights.
 
-    A document is there as many times as the mixture takes its words, rounded: up to twice.
+    A document is there as many times as the mixture takes its words, rounded: up to twice. One
+    without words gives the mixture nothing and is left out.
     """
     taken, _ = mixing.mix_sources(docs)
-    times = (taken.groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("share"))
+    times = (taken.groupBy("doc_id").agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share"))
              .select("doc_id", F.round("share").cast("int").alias("times")).where("times > 0"))
     rows = docs.select(F.struct("*").alias("row"))
     repeated = rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).select(
