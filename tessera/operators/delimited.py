@@ -64,12 +64,8 @@ def split_fields_strict(df: DataFrame, names: Sequence[str] = CONSO_COLUMNS, lin
 
 
 def key_by(df: DataFrame, key: str) -> DataFrame:
-    """Pair each record with its key: ``(key, record struct)``; a NULL key is an error."""
-    k = F.col(key)
-    return df.select(
-        F.when(k.isNull(), F.raise_error(F.lit(f"record has no field {key}"))).otherwise(k).alias("key"),
-        F.struct(*df.columns).alias("record"),
-    )
+    """Pair each record with its key: ``(key, record struct)``; one without the field has a NULL key."""
+    return df.select(F.col(key).alias("key"), F.struct(*df.columns).alias("record"))
 
 
 def header_names(lines: DataFrame, file: str = "source_file", pos: str = "line_no",
