@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, jaccard_join, mixing, quality_classifier, quality_rules
-from tessera.session import fresh_path, read_table
+from tessera.session import fresh_path, materialize, read_table
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,35 +21,38 @@ def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    model = quality_rules.train_rules(docs, read_table(spark, data_dir, "labels"))
+    """Keep the documents that pass the quality rules.
+
+    The rules are calibrated on the raw documents: those that an earlier stage has kept have
+    hardly any bad ones left to learn from.
+    """
+    model = quality_rules.train_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return quality_rules.apply_rules(docs, model).where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: that with the smallest id, null first.
 
-    Near copies share at least 80 hundredths of their five-word shingles. Rows that share the
-    kept id stay together, as do rows without an id.
+    Near copies share at least 80 hundredths of their five-word shingles. Rows are told apart by
+    a number, so that of repeated rows one stays and rows that share an id are judged one by
+    one. Documents without words are nobody's copies and all stay.
     """
-    found = jaccard_join.jaccard_components(docs, width=5, percent=80)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = materialize(spark, docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")),
+                       "corpus-rows")
+    keyed = rows.select(F.struct("row.doc_id", "row_no").alias("doc_id"), "row.text")
+    found = jaccard_join.jaccard_components(keyed, width=5, percent=80)
+    copies = found.where("doc_id.row_no <> component_id.row_no").select("doc_id.row_no")
+    return rows.join(copies, "row_no", "left_anti").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their weights.
+    """Repeat or leave out documents so that the sources have their weights, in mixture order.
 
-    A document is there as many times as the mixture takes its words, rounded: up to twice. One
+    A document is there as often as the mixture takes its words, rounded: up to twice. One
     without words gives the mixture nothing and is left out.
     """
-    taken, _ = mixing.mix_sources(docs)
-    times = (taken.groupBy("doc_id").agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share"))
-             .select("doc_id", F.round("share").cast("int").alias("times")).where("times > 0"))
-    rows = docs.select(F.struct("*").alias("row"))
-    repeated = rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).select(
-        "row", F.explode(F.sequence(F.lit(1), "times")))
-    return repeated.select("row.*")
+    _, parts = mixing.mix_sources(docs)
+    return mixing.in_slot_order(docs, parts)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

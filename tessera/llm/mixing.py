@@ -89,14 +89,21 @@ def schedule(spark, targets: DataFrame, block_words: int) -> DataFrame:
     return ranked.unionByName(missed)
 
 
+def text_key(docs: DataFrame) -> Column:
+    """A hash of a document's id and text, by which documents are shuffled."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 repeat: int = 2, block_words: int = 2048) -> tuple[DataFrame, DataFrame]:
     """The mixture of all ``docs``: what each document gives to it, and its parts in order.
 
     The first table has a row per document: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` and ``taken``, the words that the mixture takes from it,
-    repeats counted. A source's documents give its target, rounded to a word. The second
-    table lists the parts: ``slot``, ``doc_id``, ``first_word`` and ``words``.
+    ``source_size``, ``target``, ``taken``, the words that the mixture takes from it, repeats
+    counted, and ``first_slot``, where the mixture first takes some (null: nowhere). A source's
+    documents give its target, rounded to a word. The second table lists the parts: ``slot``,
+    ``doc_id``, ``text_key`` (see there), ``size``, ``turn`` (0 for a document's first use),
+    ``first_word`` and ``words``.
 
     A null or empty text has no words and gives none. Null sources form one source. Equal
     rows are kept apart. The result depends on the rows alone, so reruns agree.
@@ -105,7 +112,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sizes = materialize(spark, docs.select(
         docs["doc_id"].alias("doc_id"), docs["source"].alias("source"),
         F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(docs["doc_id"], docs["text"]).alias("shuffled")), "mixing-sizes")
+        text_key(docs).alias("shuffled")), "mixing-sizes")
     targets = materialize(spark, source_targets(sizes, weights, share, repeat), "mixing-targets")
     slots = materialize(spark, schedule(spark, targets, block_words), "mixing-slots")
 
@@ -125,9 +132,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
              .withColumn("first", F.greatest("low", F.col("rank") * F.col("block")))
              .withColumn("words", F.least("high", (F.col("rank") + 1) * F.col("block")) - F.col("first")))
     row = ["source_no", "start"]
-    taken = parts.groupBy(*row).agg(F.sum("words").alias("taken"))
+    taken = parts.groupBy(*row).agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     columns = ["doc_id", "source", "size", "source_size", "target"]
-    given = run.join(taken, row, "left").select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"))
-    empty = known.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))
+    given = run.join(taken, row, "left").select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
+    empty = known.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"),
+                                             F.lit(None).cast("long").alias("first_slot"))
     return given.unionByName(empty), parts.select(
-        "slot", "doc_id", (F.col("first") - F.col("low")).alias("first_word"), "words")
+        "slot", "doc_id", F.col("shuffled").alias("text_key"), "size", "turn",
+        (F.col("first") - F.col("low")).alias("first_word"), "words")
+
+
+def in_slot_order(docs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The documents of a mixture in the order of its slots, with the columns of ``docs``.
+
+    A document is there once for each turn in which the mixture takes at least half of its
+    words; equal rows are there together. Any stretch of the result, so any of its files, has
+    nearly the sources' shares of the whole.
+    """
+    turns = (parts.groupBy("text_key", "doc_id", "turn")
+             .agg(F.sum("words").alias("words"), F.min("size").alias("size"), F.min("slot").alias("slot"))
+             .where("2 * words >= size").drop("words", "size"))
+    rows = docs.select(F.struct("*").alias("row"), text_key(docs).alias("row_key"))
+    found = rows.join(turns, (F.col("row_key") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return found.orderBy("slot", "text_key", "turn").select("row.*")

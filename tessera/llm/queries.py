@@ -42,10 +42,10 @@ def token_id_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mixture of half as many words again takes."""
+    """How many words of every document a mixture of half as many words again takes, and where first."""
     docs = read_table(spark, data_dir, "documents")
     taken, _ = mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, repeat=2)
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
