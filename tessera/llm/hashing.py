@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -24,7 +24,7 @@ BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
+def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """For each text the hashes of its words in order, with A-Z as a-z; a null has none."""
     run, size = [], 0
     for text in texts:

@@ -12,7 +12,7 @@ the differences, and only pairs that really are similar leave the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from tessera.session import materialize
 ORDERS = 3
 
 
-def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
     for words in word_hashes(texts):
         yield np.unique(shingles(words, width))
@@ -45,7 +45,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(set_id(s), len(s)) for s in shingle_sets(batch.column(1).to_pylist(), width)]
+            found = [(set_id(s), len(s)) for s in shingle_sets((t.as_py() for t in batch.column(1)), width)]
             names, sizes = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, schema.types[0]), pa.array(sizes, schema.types[1])],
@@ -61,12 +61,12 @@ def deal_shingles(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for batch in batches:
-            for found in shingle_sets(batch.column(0).to_pylist(), width):
+            for found in shingle_sets((t.as_py() for t in batch.column(0)), width):
                 name = set_id(found)
                 if len(found) and name not in held:
                     held[name] = found
                     size += len(found)
-                if size >= BUCKET_ENTRIES:
+                if size >= BUCKET_ENTRIES // 2:
                     yield pack(list(held), list(held.values()), n_buckets)
                     held, size = {}, 0
         if held:

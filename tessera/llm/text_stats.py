@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,16 +69,20 @@ def text_counts(text: str | None) -> tuple[int, ...]:
             float(np.log(chars / n)), float(np.log(n / len(lines))))
 
 
-def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
+def with_text_stats(docs: DataFrame, text: str = "text",
+                    score: Callable[[dict[str, np.ndarray]], np.ndarray] | None = None) -> DataFrame:
     """The rows of ``docs`` as a struct column ``row``, with the counts and shapes of their text.
 
     One pass over the documents without a shuffle. As the row's own columns are inside the
     struct, they may have any name and type. Select the columns needed before the call.
+    ``score`` may give each row a number from the arrays of its statistics; it becomes the column
+    ``text_score``, worked out in the same pass.
     """
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     schema = T.StructType([packed.schema["row"]]
                           + [T.StructField(c, T.LongType()) for c in COUNTS]
-                          + [T.StructField(c, T.DoubleType()) for c in SHAPES])
+                          + [T.StructField(c, T.DoubleType()) for c in SHAPES]
+                          + [T.StructField("text_score", T.DoubleType())] * (score is not None))
     kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(SHAPES)
     place = docs.columns.index(text)
 
@@ -86,7 +90,10 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             rows = [text_counts(t.as_py()) for t in batch.column(0).field(place)]
             found = list(zip(*rows)) if rows else [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)] + [pa.array(v, k) for v, k in zip(found, kinds)], names=schema.names)
+            columns = [pa.array(v, k) for v, k in zip(found, kinds)]
+            if score:
+                stats = {name: c.to_numpy(zero_copy_only=False) for name, c in zip((*COUNTS, *SHAPES), columns)}
+                columns.append(pa.array(score(stats), pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
     return packed.mapInArrow(measure, schema)
