@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import single_machine
 
 URL_SETTING = "spark.tessera.jdbc.url"
+# Holds the part number of each row in tables that are read in parallel.
+PART_COLUMN = "read_part"
 
 
 def database_url(spark: SparkSession, url: str | None = None) -> str:
@@ -43,3 +45,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=num_partitions, properties=props)
+
+
+def read_parts(spark: SparkSession, url: str, table: str, n_parts: int = 64, num_partitions: int = 8,
+               properties: dict | None = None) -> DataFrame:
+    """A table written by ``write_in_parts``, read over ``num_partitions`` connections at once.
+
+    Each asks for its own range of part numbers, also where all other columns are text.
+    """
+    return read_jdbc(spark, url, table, PART_COLUMN, 0, n_parts, min(num_partitions, n_parts), properties).drop(PART_COLUMN)
