@@ -71,3 +71,17 @@ def test_counts_reach_across_chunks(docs, monkeypatch):
         monkeypatch.setattr(alignment, "SLICE_ROWS", 1)
         assert sorted(map(tuple, rated(docs(rows)).collect()), key=str) == want
     assert rated(docs(rows).where("false")).isEmpty()
+
+
+def test_known_words_are_not_aligned_again(monkeypatch):
+    aligner, learned = alignment.load_aligner(None, None), []
+    learn = alignment.TokenAligner.learn
+    monkeypatch.setattr(alignment.TokenAligner, "learn", lambda self, words: learned.append(words) or learn(self, words))
+    texts = ["one two one", None, "two  three ", "two one\n", "ﬁ two"]
+    align = lambda: [[x.tolist() for x in found] for found in aligner.align(texts)]
+    first = align()
+    assert learned == [["one", "two", "two  three ", "one\n", "ﬁ"]]
+    assert align() == first and len(learned) == 1
+    # A worker that forgets its words aligns them anew, with the same result.
+    monkeypatch.setattr(alignment, "MAX_TOKENS", 0)
+    assert align() == align() == first and learned[1:] == learned[:1]
