@@ -14,6 +14,7 @@ from tessera.operators.delimited import parse_report
 from tessera.operators.envelopes import column_name
 from tessera.operators.metrics import roc_auc
 from tessera.plans.consumption import flow_join, run_flow_join
+from tessera.sinks import files
 from tessera.streaming.jobs import conso_enrich_stream, forecast_serve_stream
 
 LINES = "source_file string, line_no long, line string"
@@ -71,6 +72,24 @@ def test_flow_join_without_standard_names_and_with_inner_returns(spark, tmp_path
     assert [(r.operateur, r.code) for r in back] == [("a\rb", "1")]
 
 
+def test_all_tasks_write_into_a_single_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PIECE", 1000, raising=False)
+    df = spark.range(0, 3000, 1, 5).selectExpr("id", "concat(' a;\"', id, '\\\\ ') AS t", "if(id % 3 = 0, null, 'é') AS u")
+    spark.sparkContext.setJobGroup("single file", "")
+    for _ in range(2):
+        files.write_delimited(df, str(tmp_path / "csv"), single_file=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # The second run takes the place of the first.
+    [file] = tmp_path.glob("csv/*.csv")
+    assert file.read_text(encoding="utf-8").count("id;t;u\n") == 1
+    back = spark.read.schema(df.schema).options(sep=";", header="true", escape="\\").csv(str(tmp_path / "csv"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("single file")]
+    # A second stage would hand all rows to one writer.
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+
+
 def test_stream_holds_lines_until_their_header_arrives(spark, tmp_path):
     naf = spark.createDataFrame([("9", "1", "one")], NAF)
     parts = [[("f", 2, "1;a"), ("g", 1, "operateur;code_naf")], [("f", 1, "code_naf;operateur"), ("g", 2, "b;1")], [("f", 3, "1;c")]]
