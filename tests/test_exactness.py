@@ -13,7 +13,7 @@ from tessera.operators.classify import classifier_pipeline, score
 from tessera.operators.delimited import parse_report
 from tessera.operators.envelopes import column_name
 from tessera.operators.metrics import roc_auc
-from tessera.plans.consumption import flow_join, run_flow_join
+from tessera.plans.consumption import conso_factory_run, flow_join, run_flow_join
 from tessera.sinks import files
 from tessera.streaming.jobs import conso_enrich_stream, forecast_serve_stream
 
@@ -90,6 +90,17 @@ def test_all_tasks_write_into_a_single_file(spark, tmp_path, monkeypatch):
     assert jobs and all(len(job.stageIds) == 1 for job in jobs)
 
 
+def test_factory_run_replaces_its_single_file(spark, tmp_path):
+    naf = spark.createDataFrame([("9", "1", "one")], NAF)
+    naf.write.parquet(f"{tmp_path}/naf_codes.parquet")
+    for name in ("a", "b"):
+        lines = spark.createDataFrame([("f", 1, "code_naf;operateur"), ("f", 2, f"1;{name}"), ("f", 3, "2;x")], LINES)
+        lines.repartition(3).write.mode("overwrite").parquet(f"{tmp_path}/conso_lines.parquet")
+        back = conso_factory_run(spark, str(tmp_path))
+        assert [(r.operateur, r.code) for r in back.collect()] == [(name, "1")]
+        assert len(back.inputFiles()) == 1
+
+
 def test_stream_holds_lines_until_their_header_arrives(spark, tmp_path):
     naf = spark.createDataFrame([("9", "1", "one")], NAF)
     parts = [[("f", 2, "1;a"), ("g", 1, "operateur;code_naf")], [("f", 1, "code_naf;operateur"), ("g", 2, "b;1")], [("f", 3, "1;c")]]
